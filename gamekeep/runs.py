@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gamekeep.operators import crosswalks as xw
-from gamekeep.plans import refresh, tables
+from gamekeep.plans import activity, catalog, quality, refresh, tables
 from gamekeep.session import scratch_path
 from gamekeep.sinks.refresh import ParquetTarget, replace_table
 from gamekeep.sources.tables import Sources
@@ -104,3 +104,125 @@ def refresh_all(spark: SparkSession, folder: str) -> DataFrame:
 def run_named_job(spark: SparkSession, folder: str, job_name: str = "all") -> DataFrame:
     target = ParquetTarget(scratch_path(spark, "tables"))
     return refresh.run_named_job(spark, job_name, lambda: _src(spark, folder), target)
+
+
+# Catalogue and data-quality reports -------------------------------------------
+
+
+def game_representative(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.game_representative(_src(spark, folder))
+
+
+def game_platform_sets(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.game_platform_sets(_src(spark, folder))
+
+
+def empty_slug_titles(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.empty_slug_titles(_src(spark, folder))
+
+
+def shared_set_report(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.shared_set_report(_src(spark, folder))
+
+
+def spelling_variant_report(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.spelling_variant_report(_src(spark, folder))
+
+
+def game_catalog_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.game_catalog_stats(_src(spark, folder))
+
+
+def platform_game_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.platform_game_counts(_src(spark, folder))
+
+
+def validate_sources(spark: SparkSession, folder: str) -> DataFrame:
+    target = ParquetTarget(scratch_path(spark, "reports"))
+    replace_table(quality.validate_sources(_src(spark, folder)), target, "source_checks")
+    return target.read(spark, "source_checks")
+
+
+def quarantine_orphans(spark: SparkSession, folder: str) -> DataFrame:
+    target = ParquetTarget(scratch_path(spark, "reports"))
+    replace_table(quality.orphan_rows(_src(spark, folder)), target, "quarantine")
+    return quality.quarantine_orphans(None, target.read(spark, "quarantine"))
+
+
+def repeated_profile_ids(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.repeated_profile_ids(_src(spark, folder))
+
+
+# Player activity -----------------------------------------------------------------
+
+
+def latest_play_per_user_title(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.latest_play_per_user_title(_src(spark, folder))
+
+
+def distinct_earned_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.distinct_earned_rows(_src(spark, folder))
+
+
+def trophy_rarity(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.trophy_rarity(_src(spark, folder))
+
+
+def collection_completion(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.collection_completion(_src(spark, folder))
+
+
+def user_trophy_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.user_trophy_summary(_src(spark, folder))
+
+
+def top_trophy_hunters(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.top_trophy_hunters(_src(spark, folder))
+
+
+def game_popularity_rank(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.game_popularity_rank(_src(spark, folder))
+
+
+def daily_earn_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.daily_earn_counts(_src(spark, folder))
+
+
+def monthly_active_players(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.monthly_active_players(_src(spark, folder))
+
+
+def first_earners(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.first_earners(_src(spark, folder))
+
+
+def time_to_platinum(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.time_to_platinum(_src(spark, folder))
+
+
+def recent_games_per_user(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.recent_games_per_user(_src(spark, folder))
+
+
+def game_coplay_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.game_coplay_pairs(_src(spark, folder))
+
+
+def earning_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.earning_streaks(_src(spark, folder))
+
+
+def earned_without_play(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.earned_without_play(_src(spark, folder))
+
+
+def rarest_trophies_per_user(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.rarest_trophies_per_user(_src(spark, folder))
+
+
+def earning_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.earning_sessions(_src(spark, folder))
+
+
+def cumulative_trophies_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.cumulative_trophies_by_month(_src(spark, folder))

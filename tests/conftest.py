@@ -32,7 +32,7 @@ def spark():
     yield s
 
 
-@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+@pytest.fixture(scope="session", params=["sf0.001", "odd"])
 def folder(request):
     return data_folder(request.param)
 
