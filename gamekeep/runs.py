@@ -8,10 +8,13 @@ under the session's checkpoint folder, and return what they wrote.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gamekeep.operators import crosswalks as xw
-from gamekeep.plans import activity, catalog, quality, refresh, tables
+from gamekeep.plans import activity, approx, catalog, increments, quality, refresh, tables
 from gamekeep.session import scratch_path
 from gamekeep.sinks.refresh import ParquetTarget, replace_table
 from gamekeep.sources.tables import Sources
@@ -226,3 +229,65 @@ def earning_sessions(spark: SparkSession, folder: str) -> DataFrame:
 
 def cumulative_trophies_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return activity.cumulative_trophies_by_month(_src(spark, folder))
+
+
+# Incremental maintenance ---------------------------------------------------------
+
+
+def _cutoff(src: Sources, cutoff: datetime | None) -> datetime:
+    """The given cutoff, or the approximate median fetch time of the earns."""
+    if cutoff is not None:
+        return cutoff
+    return src.user_earned_trophy.agg(F.percentile_approx("fetched_at", 0.5)).first()[0]
+
+
+def merge_user_trophy_increment(
+    spark: SparkSession, folder: str, cutoff: datetime | None = None
+) -> DataFrame:
+    src = _src(spark, folder)
+    cut = _cutoff(src, cutoff)
+    earns = src.user_earned_trophy
+    table = increments.BucketedTable(scratch_path(spark, "user_trophy"))
+    table.create(tables.user_trophy_table(src, earns=earns.where(F.col("fetched_at") < F.lit(cut))))
+    increments.merge_user_trophy(spark, src, earns.where(F.col("fetched_at") >= F.lit(cut)), table, cut)
+    return table.rows(spark)
+
+
+def merge_user_game_increment(
+    spark: SparkSession, folder: str, cutoff: datetime | None = None
+) -> DataFrame:
+    src = _src(spark, folder)
+    cut = _cutoff(src, cutoff)
+    plays = src.user_played_title
+    table = increments.BucketedTable(scratch_path(spark, "user_game"))
+    table.create(tables.user_game_table(src, plays=plays.where(F.col("fetched_at") < F.lit(cut))))
+    increments.merge_user_game(spark, src, plays.where(F.col("fetched_at") >= F.lit(cut)), table, cut)
+    return table.rows(spark)
+
+
+def user_game_changes(spark: SparkSession, folder: str, cutoff: datetime | None = None) -> DataFrame:
+    src = _src(spark, folder)
+    return increments.user_game_changes(src, _cutoff(src, cutoff))
+
+
+# Approximate and sampled views -----------------------------------------------------
+
+
+def approx_players_per_game(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_players_per_game(_src(spark, folder))
+
+
+def approx_trophy_rarity(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_trophy_rarity(_src(spark, folder))
+
+
+def approx_time_to_platinum_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_time_to_platinum_quantiles(_src(spark, folder))
+
+
+def approx_fetch_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_fetch_lag_quantiles(_src(spark, folder))
+
+
+def sample_players_per_game(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
+    return approx.sample_players_per_game(_src(spark, folder), seed=seed)
