@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gamekeep.operators import crosswalks as xw
-from gamekeep.plans import activity, approx, catalog, increments, quality, refresh, tables
+from gamekeep.plans import activity, approx, catalog, graph, increments, quality, refresh, tables
 from gamekeep.session import scratch_path
 from gamekeep.sinks.refresh import ParquetTarget, replace_table
 from gamekeep.sources.tables import Sources
@@ -291,3 +291,18 @@ def approx_fetch_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def sample_players_per_game(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
     return approx.sample_players_per_game(_src(spark, folder), seed=seed)
+
+
+# Graph jobs ----------------------------------------------------------------------------
+
+
+def title_family_components(spark: SparkSession, folder: str) -> DataFrame:
+    return graph.title_family_components(_src(spark, folder))
+
+
+def game_coplay_rank(spark: SparkSession, folder: str) -> DataFrame:
+    return graph.game_coplay_rank(_src(spark, folder))
+
+
+def fuzzy_slug_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    return graph.fuzzy_slug_pairs(_src(spark, folder))
