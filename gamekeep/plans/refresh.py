@@ -1,9 +1,13 @@
 """Refresh jobs: rebuild application tables and replace their targets.
 
-``refresh_all`` rebuilds the seven tables from one snapshot of the sources:
-each source is read once (and staged, so a database that changes mid-run
-cannot give two jobs different inputs), the crosswalks shared by several
-tables are computed once, and targets are replaced parents before children.
+``refresh_all`` rebuilds the seven tables from one snapshot of the sources,
+computes the crosswalks shared by several tables once, and replaces targets
+parents before children.
+
+Snapshot: a Parquet source's file list is fixed when its DataFrame is
+created, so one ``Sources`` object already reads the same files in every job
+of a run. A database source is re-queried by every job; pass
+``snapshot=True`` to copy each source once into the checkpoint folder first.
 ``run_named_job`` is the entry point that picks one job by name.
 """
 
@@ -76,7 +80,7 @@ def shared_crosswalks(src: Sources) -> dict[str, DataFrame]:
 
 
 def refresh_tables(
-    spark: SparkSession, src: Sources, target, names=REFRESH_ORDER, snapshot: bool = True
+    spark: SparkSession, src: Sources, target, names=REFRESH_ORDER, snapshot: bool = False
 ) -> DataFrame:
     """Rebuild the named tables (in refresh order) and replace them in ``target``.
 
@@ -94,13 +98,17 @@ def refresh_tables(
     return spark.createDataFrame(counts, COUNTS_SCHEMA)
 
 
-def refresh_all(spark: SparkSession, src: Sources, target, snapshot: bool = True) -> DataFrame:
+def refresh_all(spark: SparkSession, src: Sources, target, snapshot: bool = False) -> DataFrame:
     """Rebuild all seven tables from one snapshot; row count per table written."""
     return refresh_tables(spark, src, target, REFRESH_ORDER, snapshot)
 
 
 def run_named_job(
-    spark: SparkSession, job_name: str, load_sources: Callable[[], Sources], target
+    spark: SparkSession,
+    job_name: str,
+    load_sources: Callable[[], Sources],
+    target,
+    snapshot: bool = False,
 ) -> DataFrame:
     """Run the refresh job called ``job_name`` (a table name, or ``all``).
 
@@ -112,6 +120,6 @@ def run_named_job(
     log.info("running job %s", job_name)
     started = time.time()
     names = REFRESH_ORDER if job_name == "all" else (job_name,)
-    out = refresh_tables(spark, load_sources(), target, names, snapshot=job_name == "all")
+    out = refresh_tables(spark, load_sources(), target, names, snapshot=snapshot)
     log.info("job %s finished in %.1fs", job_name, time.time() - started)
     return out
