@@ -14,7 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gamekeep.operators import crosswalks as xw
-from gamekeep.plans import activity, approx, catalog, graph, increments, quality, refresh, tables
+from gamekeep.plans import (
+    activity,
+    approx,
+    catalog,
+    graph,
+    increments,
+    models,
+    quality,
+    refresh,
+    tables,
+)
 from gamekeep.session import scratch_path
 from gamekeep.sinks.refresh import ParquetTarget, replace_table
 from gamekeep.sources.tables import Sources
@@ -306,3 +316,22 @@ def game_coplay_rank(spark: SparkSession, folder: str) -> DataFrame:
 
 def fuzzy_slug_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return graph.fuzzy_slug_pairs(_src(spark, folder))
+
+
+# Models ---------------------------------------------------------------------------------
+
+
+def recommend_games(spark: SparkSession, folder: str) -> DataFrame:
+    return models.recommend_games(_src(spark, folder))
+
+
+def predict_platinum(spark: SparkSession, folder: str) -> DataFrame:
+    return models.predict_platinum(_src(spark, folder))
+
+
+def player_segments(spark: SparkSession, folder: str) -> DataFrame:
+    return models.player_segments(_src(spark, folder))
+
+
+def title_match_model(spark: SparkSession, folder: str) -> DataFrame:
+    return models.title_match_model(_src(spark, folder))
