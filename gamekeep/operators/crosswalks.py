@@ -24,6 +24,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gamekeep.functions.keys import composite_key, game_key, slug, stable_key
+from gamekeep.functions.sqltext import (
+    COLLECTION_CROSSWALK_CTE,
+    GAME_CROSSWALK_CTE,
+    TROPHY_CROSSWALK_CTE,
+    key_sql,
+    slug_sql,
+)
 from gamekeep.sources.tables import Sources
 
 
@@ -172,3 +179,23 @@ def known_users(src: Sources, facts: DataFrame, user_col: str = "user_id") -> Da
     """
     ids = src.user_profile.select(F.col("id").alias(user_col))
     return facts.join(ids, user_col, "left_semi")
+
+
+# SQL statements of what the views above return (DuckDB dialect), for tests.
+TITLE_SLUGS_SQL = f"SELECT id AS title_id, name, {slug_sql('name')} AS slug FROM raw_title"
+
+GAME_KEYS_BY_TITLE_SQL = (
+    f"SELECT id AS title_id, {slug_sql('name')} AS slug, {key_sql(slug_sql('name'))} AS game_key FROM raw_title"
+)
+
+USER_KEYS_SQL = f"SELECT DISTINCT id AS user_raw_id, {key_sql('id')} AS user_key FROM raw_user_profile"
+
+USER_CROSSWALK_SQL = (
+    f"SELECT id AS user_raw_id, {key_sql('id')} AS user_uuid, name, avatar_url FROM raw_user_profile"
+)
+
+GAME_CROSSWALK_SQL = f"WITH {GAME_CROSSWALK_CTE} SELECT * FROM game_xw"
+
+COLLECTION_CROSSWALK_SQL = f"WITH {COLLECTION_CROSSWALK_CTE} SELECT * FROM coll_xw"
+
+TROPHY_CROSSWALK_SQL = f"WITH {TROPHY_CROSSWALK_CTE} SELECT * FROM trophy_xw"

@@ -45,6 +45,20 @@ COUNTS_SCHEMA = T.StructType(
 )
 
 
+REFRESH_ALL_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, count(*) AS row_count FROM ({sql})"
+    for name, sql in (
+        ("user_profile", tables.USER_PROFILE_TABLE_SQL),
+        ("game", tables.GAME_TABLE_SQL),
+        ("user_game", tables.USER_GAME_TABLE_SQL),
+        ("trophy_collection", tables.TROPHY_COLLECTION_TABLE_SQL),
+        ("user_trophy_collection", tables.USER_TROPHY_COLLECTION_TABLE_SQL),
+        ("trophy", tables.TROPHY_TABLE_SQL),
+        ("user_trophy", tables.USER_TROPHY_TABLE_SQL),
+    )
+)
+
+
 def snapshot_sources(src: Sources) -> Sources:
     """Stage every source table once so all jobs of a run read the same rows."""
     return Sources(**{k: stage(getattr(src, k), f"snapshot-{k}") for k in src.__dataclass_fields__})
