@@ -552,21 +552,55 @@ SELECT user_id, CAST(position AS INTEGER) AS position, trophy_id, rarity FROM r
 def earning_sessions(
     src: Sources, gap_minutes: int = 30, facts: Facts | None = None
 ) -> DataFrame:
-    """Split each player's earns into sessions broken by gaps over ``gap_minutes``."""
+    """Split each player's earns into sessions broken by gaps over ``gap_minutes``.
+
+    Rows are ordered within (player, day) chunks, so even a player with a huge
+    share of all earns is sorted by many tasks. What crosses a day boundary
+    (the previous earn before a chunk's first row, and how many sessions
+    started in earlier chunks) comes from per-(player, day) aggregates, over
+    which the only per-player windows run: at most one row per active day.
+    """
     f = facts or Facts(src)
-    e = f.timed_earns.join(f.trophy_info.select("trophy_id", "trophy_collection_id"), "trophy_id")
-    w = Window.partitionBy("user_id").orderBy("earned_at")
     gap_us = gap_minutes * 60 * 1_000_000
-    starts = F.when(
-        F.col("_prev").isNull()
-        | (F.expr("timestampdiff(MICROSECOND, _prev, earned_at)") > gap_us),
-        1,
-    ).otherwise(0)
-    flagged = e.withColumn("_prev", F.lag("earned_at").over(w)).withColumn("_start", starts)
+    e = f.timed_earns.join(
+        f.trophy_info.select("trophy_id", "trophy_collection_id"), "trophy_id"
+    ).withColumn("day", F.to_date("earned_at"))
+    chunk = Window.partitionBy("user_id", "day").orderBy("earned_at")
+    # Latest earn of the previous active day of the player, per chunk.
+    days = e.groupBy("user_id", "day").agg(F.max("earned_at").alias("day_last"))
+    per_user = Window.partitionBy("user_id").orderBy("day")
+    days = days.withColumn("prev_day_last", F.lag("day_last").over(per_user))
+    prev = F.coalesce(F.lag("earned_at").over(chunk), F.col("prev_day_last"))
+    flagged = (
+        e.join(days.select("user_id", "day", "prev_day_last"), ["user_id", "day"])
+        .withColumn("_prev", prev)
+        .withColumn(
+            "_start",
+            F.when(
+                F.col("_prev").isNull()
+                | (F.expr("timestampdiff(MICROSECOND, _prev, earned_at)") > gap_us),
+                1,
+            ).otherwise(0),
+        )
+    )
     # A RANGE frame gives rows with equal times the same running sum, so a
     # tie never splits across sessions whatever order the ties were read in.
-    sessions = flagged.withColumn(
-        "_sid", F.sum("_start").over(w.rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    in_day = flagged.withColumn(
+        "_local", F.sum("_start").over(chunk.rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    starts_before = (
+        flagged.groupBy("user_id", "day")
+        .agg(F.sum("_start").alias("_n"))
+        .withColumn(
+            "_offset",
+            F.coalesce(
+                F.sum("_n").over(per_user.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+            ),
+        )
+        .select("user_id", "day", "_offset")
+    )
+    sessions = in_day.join(starts_before, ["user_id", "day"]).withColumn(
+        "_sid", F.col("_offset") + F.col("_local")
     )
     return sessions.groupBy("user_id", "_sid").agg(
         F.min("earned_at").alias("session_start"),
