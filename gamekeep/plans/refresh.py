@@ -13,6 +13,7 @@ of a run. A database source is re-queried by every job; pass
 
 from __future__ import annotations
 
+import dataclasses
 import logging
 import time
 from collections.abc import Callable
@@ -22,7 +23,7 @@ from pyspark.sql import types as T
 
 from gamekeep.operators import crosswalks as xw
 from gamekeep.plans import tables
-from gamekeep.sinks.refresh import replace_table, stage
+from gamekeep.sinks.refresh import JdbcTarget, replace_table, stage
 from gamekeep.sources.tables import Sources
 
 log = logging.getLogger("gamekeep")
@@ -102,6 +103,10 @@ def refresh_tables(
     """
     started = time.time()
     wanted = [n for n in REFRESH_ORDER if n in set(names)]
+    if isinstance(target, JdbcTarget) and len(wanted) == len(REFRESH_ORDER) and not target.cascade:
+        # A full rebuild refills every child table right after its parent, so
+        # the truncate may cascade; a single-table refresh never does.
+        target = dataclasses.replace(target, cascade=True)
     if snapshot:
         src = snapshot_sources(src)
     shared = shared_crosswalks(src) if len(wanted) > 1 else None

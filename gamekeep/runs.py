@@ -111,12 +111,14 @@ def refresh_user_trophy(spark: SparkSession, folder: str) -> DataFrame:
 
 def refresh_all(spark: SparkSession, folder: str) -> DataFrame:
     target = ParquetTarget(scratch_path(spark, "tables"))
-    return refresh.refresh_all(spark, _src(spark, folder), target)
+    return refresh.refresh_all(spark, _src(spark, folder), target, snapshot=True)
 
 
 def run_named_job(spark: SparkSession, folder: str, job_name: str = "all") -> DataFrame:
     target = ParquetTarget(scratch_path(spark, "tables"))
-    return refresh.run_named_job(spark, job_name, lambda: _src(spark, folder), target)
+    return refresh.run_named_job(
+        spark, job_name, lambda: _src(spark, folder), target, snapshot=job_name == "all"
+    )
 
 
 # Catalogue and data-quality reports -------------------------------------------
