@@ -13,6 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gamekeep.functions.time import ntz_lit
 from gamekeep.operators import crosswalks as xw
 from gamekeep.plans import (
     activity,
@@ -260,8 +261,8 @@ def merge_user_trophy_increment(
     cut = _cutoff(src, cutoff)
     earns = src.user_earned_trophy
     table = increments.BucketedTable(scratch_path(spark, "user_trophy"))
-    table.create(tables.user_trophy_table(src, earns=earns.where(F.col("fetched_at") < F.lit(cut))))
-    increments.merge_user_trophy(spark, src, earns.where(F.col("fetched_at") >= F.lit(cut)), table, cut)
+    table.create(tables.user_trophy_table(src, earns=earns.where(F.col("fetched_at") < ntz_lit(cut))))
+    increments.merge_user_trophy(spark, src, earns.where(F.col("fetched_at") >= ntz_lit(cut)), table, cut)
     return table.rows(spark)
 
 
@@ -272,8 +273,8 @@ def merge_user_game_increment(
     cut = _cutoff(src, cutoff)
     plays = src.user_played_title
     table = increments.BucketedTable(scratch_path(spark, "user_game"))
-    table.create(tables.user_game_table(src, plays=plays.where(F.col("fetched_at") < F.lit(cut))))
-    increments.merge_user_game(spark, src, plays.where(F.col("fetched_at") >= F.lit(cut)), table, cut)
+    table.create(tables.user_game_table(src, plays=plays.where(F.col("fetched_at") < ntz_lit(cut))))
+    increments.merge_user_game(spark, src, plays.where(F.col("fetched_at") >= ntz_lit(cut)), table, cut)
     return table.rows(spark)
 
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gamekeep.functions.keys import stable_key
+from gamekeep.functions.time import hour_start
 from gamekeep.operators import crosswalks as xw
 from gamekeep.plans import activity, increments, tables
 from gamekeep.sinks.refresh import stage
@@ -137,14 +138,15 @@ def start_hourly_earn_counts(
             batch.where(F.col("earned_at").isNotNull())
             .select("user_id", "trophy_id", "earned_at")
             .distinct()
-            .withColumn("route", F.pmod(F.xxhash64(F.date_trunc("hour", "earned_at")), F.lit(buckets)))
+            .withColumn("window_start", hour_start("earned_at"))
+            .withColumn("route", F.pmod(F.xxhash64("window_start"), F.lit(buckets)))
         )
         added = seen.insert_new(new, batch_id)
         routes = added.select("route").distinct()
         recount = (
             seen.read(spark)
             .join(routes, "route", "left_semi")
-            .groupBy("route", F.date_trunc("hour", "earned_at").cast("timestamp_ntz").alias("window_start"))
+            .groupBy("route", "window_start")
             .agg(F.count("*").alias("n_earns"), F.count_distinct("user_id").alias("n_players"))
         )
         recount.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
