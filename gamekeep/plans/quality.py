@@ -64,7 +64,7 @@ def validate_sources(src: Sources) -> DataFrame:
         grouped = df.groupBy(*df.columns).agg(F.count("*").alias("_n"))
         null_any = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in ref_cols])
         parts.append(
-            _checks(
+            _as_check_rows(
                 name,
                 grouped.agg(
                     F.sum("_n").alias("rows"),
@@ -75,7 +75,7 @@ def validate_sources(src: Sources) -> DataFrame:
         )
         if id_col:
             parts.append(
-                _checks(name, df.agg((F.count("*") - F.count_distinct(id_col)).alias("repeated_id")))
+                _as_check_rows(name, df.agg((F.count("*") - F.count_distinct(id_col)).alias("repeated_id")))
             )
         if parents:
             flagged = df.select(*[c for c, _ in parents])
@@ -84,7 +84,7 @@ def validate_sources(src: Sources) -> DataFrame:
                 flagged = _flag_missing(flagged, col, pids, f"m{i}")
                 flags.append(F.col(f"m{i}"))
             parts.append(
-                _checks(
+                _as_check_rows(
                     name,
                     flagged.agg(F.count(F.when(reduce(lambda a, b: a | b, flags), 1)).alias("dangling")),
                 )
@@ -92,7 +92,7 @@ def validate_sources(src: Sources) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def _checks(table: str, counts: DataFrame) -> DataFrame:
+def _as_check_rows(table: str, counts: DataFrame) -> DataFrame:
     """Turn a one-row frame of named counts into (table_name, check_name, bad_rows) rows."""
     cols = counts.columns
     stack = ", ".join(f"'{c}', CAST(`{c}` AS BIGINT)" for c in cols)
