@@ -79,21 +79,26 @@ def game_coplay_rank(
     src: Sources,
     min_common: int = 10,
     damping: float = 0.85,
-    tol: float = 1e-12,
+    rel_error: float = 1e-5,
     facts: activity.Facts | None = None,
 ) -> DataFrame:
     """Weighted PageRank of every game in the co-play graph (scores sum to 1).
 
     Each round, a node passes ``damping`` of its score to its neighbours in
     proportion to edge weight; nodes without edges spread theirs evenly; every
-    node also gets ``(1 - damping) / N``. Rounds stop when the total change
-    falls under ``tol``.
+    node also gets ``(1 - damping) / N``. Rounds stop once the total change
+    guarantees every score is within ``rel_error`` (relative) of the fixed
+    point: the remaining error is at most ``damping / (1 - damping)`` times
+    the last change, and no score is below ``(1 - damping) / N``. One
+    aggregate per round yields both the change and the mass of the nodes
+    without edges for the next round.
     """
     f = facts or activity.Facts(src)
     nodes = f.user_game.where(F.col("game_id").isNotNull()).select("game_id").distinct().checkpoint(eager=True)
     n = nodes.count()
     if n == 0:
         return nodes.withColumn("score", F.lit(0.0))
+    tol = rel_error * (1.0 - damping) / n * (1.0 - damping) / damping
     pairs = activity.game_coplay_pairs(src, min_common, f).select("game_a", "game_b", "n_common")
     directed = pairs.select(
         F.col("game_a").alias("src"), F.col("game_b").alias("dst"), F.col("n_common").alias("w")
@@ -112,10 +117,11 @@ def game_coplay_rank(
         .select("game_id", F.coalesce("has_out", F.lit(False)).alias("has_out"), F.lit(1.0 / n).alias("score"))
         .checkpoint(eager=True)
     )
+    dangling = scores.where(~F.col("has_out")).agg(F.sum("score")).first()[0] or 0.0
+    previous = None
     round_no = 0
     while True:
         round_no += 1
-        dangling = scores.where(~F.col("has_out")).agg(F.sum("score")).first()[0] or 0.0
         base = (1.0 - damping) / n + damping * dangling / n
         passed = (
             edges.join(scores.select(F.col("game_id").alias("src"), "score"), "src")
@@ -128,10 +134,20 @@ def game_coplay_rank(
             (F.lit(base) + damping * F.coalesce(F.col("inflow"), F.lit(0.0))).alias("score"),
             F.col("score").alias("old"),
         )
-        new = _cut(new, round_no)
-        delta = new.agg(F.sum(F.abs(F.col("score") - F.col("old")))).first()[0]
+        if round_no % CHECKPOINT_EVERY == 0:
+            new = new.checkpoint(eager=True)
+        else:
+            new = new.cache()
+        stats = new.agg(
+            F.sum(F.abs(F.col("score") - F.col("old"))).alias("delta"),
+            F.sum(F.when(~F.col("has_out"), F.col("score")).otherwise(0.0)).alias("dangling"),
+        ).first()
+        if previous is not None:
+            previous.unpersist()
+        previous = new
         scores = new.drop("old")
-        if delta < tol:
+        dangling = stats["dangling"] or 0.0
+        if stats["delta"] < tol:
             break
     return scores.select("game_id", "score")
 
