@@ -643,3 +643,82 @@ SELECT user_id, month, n_month,
        CAST(sum(n_month) OVER (PARTITION BY user_id ORDER BY month ROWS UNBOUNDED PRECEDING) AS BIGINT) AS n_cumulative
 FROM m
 """
+
+
+def owned_collections_without_earns(src: Sources, facts: Facts | None = None) -> DataFrame:
+    """Collections a player owns (through a played release) but has earned nothing in.
+
+    Owned collections follow the owned-collection table; earned collections
+    come from the player-trophy table. A left anti-join on (player,
+    collection) leaves the owned ones with no earn, e.g. for "start this
+    game" prompts.
+    """
+    f = facts or Facts(src)
+    owned = tables.user_trophy_collection_table(src, links=f.links, collections=f.collections)
+    earned = (
+        f.user_trophy.select("user_id", "trophy_id")
+        .distinct()
+        .join(f.trophy_info.select("trophy_id", "trophy_collection_id"), "trophy_id")
+        .select("user_id", "trophy_collection_id")
+    )
+    return owned.join(earned, ["user_id", "trophy_collection_id"], "left_anti")
+
+
+OWNED_COLLECTIONS_WITHOUT_EARNS_SQL = f"""
+WITH {USER_TROPHY_CTE},
+owned AS (
+    SELECT DISTINCT {key_sql('p.user_id')} AS user_id, c.trophy_collection_uuid AS trophy_collection_id
+    FROM raw_user_played_title p JOIN coll_xw c ON c.title_id = p.title_id
+    WHERE p.user_id IN (SELECT id FROM raw_user_profile)
+),
+earned AS (
+    SELECT DISTINCT u.user_id, x.trophy_collection_uuid AS trophy_collection_id
+    FROM user_trophy u JOIN trophy_xw x ON x.trophy_uuid = u.trophy_id
+)
+SELECT o.* FROM owned o
+WHERE NOT EXISTS (SELECT 1 FROM earned e WHERE e.user_id = o.user_id
+                  AND e.trophy_collection_id = o.trophy_collection_id)
+"""
+
+
+def game_grade_mix(src: Sources, facts: Facts | None = None) -> DataFrame:
+    """Per game of the collection table: distinct trophy keys by grade, and hidden ones.
+
+    A key whose rows carry two grades counts under both; the null game is one row.
+    """
+    f = facts or Facts(src)
+    hidden = f.trophies.groupBy(F.col("trophy_uuid").alias("trophy_id")).agg(
+        F.max(F.coalesce(F.col("is_hidden"), F.lit(False))).alias("is_hidden")
+    )
+    per = f.trophy_info.join(hidden, "trophy_id").join(
+        f.collections.select(
+            F.col("trophy_collection_uuid").alias("trophy_collection_id"),
+            F.col("game_uuid").alias("game_id"),
+        ),
+        "trophy_collection_id",
+    )
+    return per.groupBy("game_id").agg(
+        F.count("*").alias("n_trophies"),
+        *[F.count(F.when(F.col(f"is_{g}"), 1)).alias(f"n_{g}") for g in GRADES],
+        F.count(F.when(F.col("is_hidden"), 1)).alias("n_hidden"),
+    )
+
+
+GAME_GRADE_MIX_SQL = f"""
+WITH {USER_TROPHY_CTE},
+info AS (
+    SELECT x.trophy_uuid AS trophy_id, any_value(c.game_uuid) AS game_id,
+           bool_or(coalesce(x.trophy_type = 'platinum', false)) AS is_platinum,
+           bool_or(coalesce(x.trophy_type = 'gold', false)) AS is_gold,
+           bool_or(coalesce(x.trophy_type = 'silver', false)) AS is_silver,
+           bool_or(coalesce(x.trophy_type = 'bronze', false)) AS is_bronze,
+           bool_or(coalesce(x.is_hidden, false)) AS is_hidden
+    FROM trophy_xw x JOIN coll_xw c ON c.trophy_collection_uuid = x.trophy_collection_uuid
+    GROUP BY x.trophy_uuid
+)
+SELECT game_id, count(*) AS n_trophies,
+       count(*) FILTER (WHERE is_platinum) AS n_platinum, count(*) FILTER (WHERE is_gold) AS n_gold,
+       count(*) FILTER (WHERE is_silver) AS n_silver, count(*) FILTER (WHERE is_bronze) AS n_bronze,
+       count(*) FILTER (WHERE is_hidden) AS n_hidden
+FROM info GROUP BY game_id
+"""

@@ -338,3 +338,11 @@ def player_segments(spark: SparkSession, folder: str) -> DataFrame:
 
 def title_match_model(spark: SparkSession, folder: str) -> DataFrame:
     return models.title_match_model(_src(spark, folder))
+
+
+def owned_collections_without_earns(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.owned_collections_without_earns(_src(spark, folder))
+
+
+def game_grade_mix(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.game_grade_mix(_src(spark, folder))

@@ -37,6 +37,8 @@ CASES = [
     (runs.rarest_trophies_per_user, A.RAREST_TROPHIES_PER_USER_SQL),
     (runs.earning_sessions, A.EARNING_SESSIONS_SQL),
     (runs.cumulative_trophies_by_month, A.CUMULATIVE_TROPHIES_BY_MONTH_SQL),
+    (runs.owned_collections_without_earns, A.OWNED_COLLECTIONS_WITHOUT_EARNS_SQL),
+    (runs.game_grade_mix, A.GAME_GRADE_MIX_SQL),
 ]
 
 
