@@ -15,23 +15,49 @@ import time
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.utils import AnalysisException
 
 from gamekeep.session import scratch_path
 
 log = logging.getLogger("gamekeep")
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet table has been written at ``path``."""
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except AnalysisException:
+        return False
+
+
 @dataclass(frozen=True)
 class ParquetTarget:
-    """Tables as Parquet folders ``<root>/<table>``."""
+    """Tables as Parquet folders ``<root>/<table>``.
+
+    A refresh replaces the table folder, so the target only ever replaces
+    folders it created itself: each table it writes is recorded in
+    ``<root>/_gamekeep_tables/<table>``, and an existing folder without that
+    record is refused rather than overwritten.
+    """
 
     root: str
 
     def path(self, table: str) -> str:
         return f"{self.root.rstrip('/')}/{table}"
 
+    def _marker(self, table: str) -> str:
+        return f"{self.root.rstrip('/')}/_gamekeep_tables/{table}"
+
     def write(self, df: DataFrame, table: str) -> None:
-        df.write.mode("overwrite").parquet(self.path(table))
+        spark = df.sparkSession
+        path = self.path(table)
+        owned = table_exists(spark, self._marker(table))
+        if table_exists(spark, path) and not owned:
+            raise RuntimeError(f"{path} holds a table this library did not create; not replacing it")
+        if not owned:
+            spark.createDataFrame([(table,)], "table string").write.parquet(self._marker(table))
+        df.write.mode("overwrite").parquet(path)
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         return spark.read.parquet(self.path(table))

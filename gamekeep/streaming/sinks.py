@@ -15,16 +15,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+
+from gamekeep.sinks.refresh import table_exists
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a Parquet table has been written at ``path``."""
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
+    return table_exists(spark, path)
 
 
 def null_safe_on(left: DataFrame, right: DataFrame, cols) -> F.Column:

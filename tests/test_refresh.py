@@ -2,7 +2,7 @@ import pytest
 
 from gamekeep.plans import refresh, tables
 from gamekeep.session import scratch_path
-from gamekeep.sinks.refresh import ParquetTarget
+from gamekeep.sinks.refresh import ParquetTarget, replace_table
 from gamekeep.sources.tables import Sources
 
 
@@ -51,3 +51,14 @@ def test_named_job_checks_name_before_reading(spark, folder):
     out = refresh.run_named_job(spark, "game", load, target).collect()
     assert [r[0] for r in out] == ["game"]
     assert opened
+
+
+def test_parquet_target_never_replaces_a_folder_it_did_not_create(spark, src_cache, folder):
+    src = src_cache(folder)
+    root = scratch_path(spark, "tables")
+    # A table written by someone else under the target root.
+    spark.range(3).write.parquet(f"{root}/game")
+    target = ParquetTarget(root)
+    with pytest.raises(RuntimeError):
+        replace_table(tables.game_table(src), target, "game")
+    assert spark.read.parquet(f"{root}/game").count() == 3
