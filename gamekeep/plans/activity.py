@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from gamekeep.functions.sqltext import USER_GAME_CTE, USER_TROPHY_CTE, key_sql
 from gamekeep.operators import crosswalks as xw
 from gamekeep.plans import tables
+from gamekeep.sinks.refresh import stage
 from gamekeep.sources.tables import Sources
 
 GRADES = ("platinum", "gold", "silver", "bronze")
@@ -39,9 +40,11 @@ class Facts:
 
     def __init__(self, src: Sources):
         self.src = src
-        self.links = xw.game_crosswalk(src)
-        self.collections = xw.collection_crosswalk(src, self.links)
-        self.trophies = xw.trophy_crosswalk(src, self.collections)
+        # The crosswalks are dimension-sized and feed several joins of every
+        # job; staging them once turns each later use into a file scan.
+        self.links = stage(xw.game_crosswalk(src), "facts-links")
+        self.collections = stage(xw.collection_crosswalk(src, self.links), "facts-collections")
+        self.trophies = stage(xw.trophy_crosswalk(src, self.collections), "facts-trophies")
         self.user_trophy = tables.user_trophy_table(src, trophies=self.trophies)
         self.user_game = tables.user_game_table(src, links=self.links)
 
@@ -554,53 +557,67 @@ def earning_sessions(
 ) -> DataFrame:
     """Split each player's earns into sessions broken by gaps over ``gap_minutes``.
 
-    Rows are ordered within (player, day) chunks, so even a player with a huge
-    share of all earns is sorted by many tasks. What crosses a day boundary
-    (the previous earn before a chunk's first row, and how many sessions
-    started in earlier chunks) comes from per-(player, day) aggregates, over
-    which the only per-player windows run: at most one row per active day.
+    Rows are ordered only within (player, day) chunks, so even a player with
+    a huge share of all earns is sorted by many tasks. Within a day, a row
+    starts a session when the gap to the previous row exceeds the limit.
+    Whether a day's first row starts one, and how many sessions earlier days
+    started, come from one aggregate row per (player, day), over which the
+    only per-player window runs. A row's session number is then the sessions
+    of earlier days, plus the day's first-row start, plus the starts inside
+    the day up to the row.
     """
     f = facts or Facts(src)
     gap_us = gap_minutes * 60 * 1_000_000
+
+    def gap_over(prev: str, cur: str) -> F.Column:
+        return F.expr(f"timestampdiff(MICROSECOND, {prev}, {cur})") > gap_us
+
     e = f.timed_earns.join(
         f.trophy_info.select("trophy_id", "trophy_collection_id"), "trophy_id"
     ).withColumn("day", F.to_date("earned_at"))
     chunk = Window.partitionBy("user_id", "day").orderBy("earned_at")
-    # Latest earn of the previous active day of the player, per chunk.
-    days = e.groupBy("user_id", "day").agg(F.max("earned_at").alias("day_last"))
-    per_user = Window.partitionBy("user_id").orderBy("day")
-    days = days.withColumn("prev_day_last", F.lag("day_last").over(per_user))
-    prev = F.coalesce(F.lag("earned_at").over(chunk), F.col("prev_day_last"))
-    flagged = (
-        e.join(days.select("user_id", "day", "prev_day_last"), ["user_id", "day"])
-        .withColumn("_prev", prev)
+    rows = (
+        e.withColumn("_prev", F.lag("earned_at").over(chunk))
         .withColumn(
-            "_start",
-            F.when(
-                F.col("_prev").isNull()
-                | (F.expr("timestampdiff(MICROSECOND, _prev, earned_at)") > gap_us),
-                1,
-            ).otherwise(0),
+            "_inner_start",
+            F.when(F.col("_prev").isNotNull() & gap_over("_prev", "earned_at"), 1).otherwise(0),
+        )
+        # A RANGE frame gives rows with equal times the same running count,
+        # so ties never split across sessions whatever order they were read in.
+        .withColumn(
+            "_inner",
+            F.sum("_inner_start").over(chunk.rangeBetween(Window.unboundedPreceding, Window.currentRow)),
         )
     )
-    # A RANGE frame gives rows with equal times the same running sum, so a
-    # tie never splits across sessions whatever order the ties were read in.
-    in_day = flagged.withColumn(
-        "_local", F.sum("_start").over(chunk.rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    )
-    starts_before = (
-        flagged.groupBy("user_id", "day")
-        .agg(F.sum("_start").alias("_n"))
+    # Both the day aggregates and the final grouping read the flagged rows:
+    # write them once rather than evaluating the upstream plan twice.
+    rows = stage(rows, "session-rows")
+    per_user = Window.partitionBy("user_id").orderBy("day")
+    days = (
+        rows.groupBy("user_id", "day")
+        .agg(
+            F.min("earned_at").alias("_first"),
+            F.max("earned_at").alias("_last"),
+            F.max("_inner").alias("_n_inner"),
+        )
+        .withColumn("_prev_last", F.lag("_last").over(per_user))
+        .withColumn(
+            "_first_start",
+            F.when(F.col("_prev_last").isNull() | gap_over("_prev_last", "_first"), 1).otherwise(0),
+        )
         .withColumn(
             "_offset",
             F.coalesce(
-                F.sum("_n").over(per_user.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+                F.sum(F.col("_first_start") + F.col("_n_inner")).over(
+                    per_user.rowsBetween(Window.unboundedPreceding, -1)
+                ),
+                F.lit(0),
             ),
         )
-        .select("user_id", "day", "_offset")
+        .select("user_id", "day", "_first_start", "_offset")
     )
-    sessions = in_day.join(starts_before, ["user_id", "day"]).withColumn(
-        "_sid", F.col("_offset") + F.col("_local")
+    sessions = rows.join(days, ["user_id", "day"]).withColumn(
+        "_sid", F.col("_offset") + F.col("_first_start") + F.col("_inner")
     )
     return sessions.groupBy("user_id", "_sid").agg(
         F.min("earned_at").alias("session_start"),
