@@ -418,25 +418,53 @@ SELECT user_id, CAST(position AS INTEGER) AS position, game_id, last_played_at F
 """
 
 
-def game_coplay_pairs(src: Sources, min_common: int = 10, facts: Facts | None = None) -> DataFrame:
+def game_coplay_pairs(
+    src: Sources,
+    min_common: int = 10,
+    facts: Facts | None = None,
+    heavy_games: int = 200,
+    chunks: int = 16,
+) -> DataFrame:
     """Pairs of games (a < b) played by at least ``min_common`` common players, with Jaccard.
 
     Games with fewer than ``min_common`` players cannot be in a qualifying
-    pair, so they are removed exactly before the pairs are formed. Pairs come
-    from a self-join on the player; adaptive execution splits a player with an
-    oversized game list across tasks, and the pair counts are combined
-    map-side before the shuffle on (a, b).
+    pair, so they are removed exactly before the pairs are formed. A player's
+    pairs come from a self-join on the player. Players with more than
+    ``heavy_games`` games have their list cut into ``chunks`` hash chunks and
+    each (chunk, chunk) block is joined on its own, so no task forms all pairs
+    of one such player. Pair counts are combined map-side before the shuffle
+    on (a, b).
     """
     f = facts or Facts(src)
     ug = f.user_game.where(F.col("game_id").isNotNull()).select("user_id", "game_id").distinct()
     players = ug.groupBy("game_id").agg(F.count("*").alias("n"))
     keep = players.where(F.col("n") >= min_common)
     ug = ug.join(keep.select("game_id"), "game_id", "left_semi")
-    a = ug.select("user_id", F.col("game_id").alias("game_a"))
-    b = ug.select("user_id", F.col("game_id").alias("game_b"))
+    sizes = ug.groupBy("user_id").agg(F.count("*").alias("_k"))
+    heavy = sizes.where(F.col("_k") > heavy_games).select("user_id")
+    light_ug = ug.join(heavy, "user_id", "left_anti")
+    heavy_ug = ug.join(heavy, "user_id", "left_semi").withColumn(
+        "_c", F.pmod(F.xxhash64("game_id"), F.lit(chunks))
+    )
+
+    def pairs_of(a: DataFrame, b: DataFrame, keys: list[str]) -> DataFrame:
+        return a.join(b, keys).where(F.col("game_a") < F.col("game_b")).select("game_a", "game_b")
+
+    light = pairs_of(
+        light_ug.select("user_id", F.col("game_id").alias("game_a")),
+        light_ug.select("user_id", F.col("game_id").alias("game_b")),
+        ["user_id"],
+    )
+    all_chunks = F.sequence(F.lit(0), F.lit(chunks - 1))
+    heavy_a = heavy_ug.select(
+        "user_id", F.col("game_id").alias("game_a"), F.col("_c").alias("_ca"), F.explode(all_chunks).alias("_cb")
+    )
+    heavy_b = heavy_ug.select(
+        "user_id", F.col("game_id").alias("game_b"), F.explode(all_chunks).alias("_ca"), F.col("_c").alias("_cb")
+    )
+    heavy_pairs = pairs_of(heavy_a, heavy_b, ["user_id", "_ca", "_cb"])
     pairs = (
-        a.join(b, "user_id")
-        .where(F.col("game_a") < F.col("game_b"))
+        light.unionByName(heavy_pairs)
         .groupBy("game_a", "game_b")
         .agg(F.count("*").alias("n_common"))
         .where(F.col("n_common") >= min_common)
