@@ -1,8 +1,9 @@
 """Token ids of whole texts, encoded piece by piece with a cache.
 
 The tokenizers used here never merge across the start of a run of white
-space, so a text's ids are those of its pieces (blanks plus the word after
-them) one after another. Words repeat, so most pieces come from the cache.
+space, nor from a letter to an ASCII mark, so a text's ids are those of its
+pieces (blanks plus the word or marks after them) one after another. Words
+repeat, so most pieces come from the cache.
 """
 
 from __future__ import annotations
@@ -16,8 +17,9 @@ from tokenizers import Tokenizer
 
 # The code points that Unicode calls white space.
 _SPACE = "\t-\r \x85\xa0  -     　"
-_PIECE = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
-_CACHED_PIECES = 400_000
+_MARK = r"[!-/:-@\[-`{-~]"
+_PIECE = re.compile(rf"[{_SPACE}]*[^\W\d_]++(?={_MARK})|[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
+_CACHED_PIECES = 1_000_000
 _LONGEST_CACHED = 64
 
 
