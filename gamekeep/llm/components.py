@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,3 +50,18 @@ def components(links: DataFrame) -> DataFrame:
     if found is None:
         return links.select(F.col("high").alias("node"), F.col("low").alias("root"))
     return found
+
+
+def smallest_linked(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of ``size`` items the smallest one it is joined to by links a-b."""
+    root = np.arange(size)
+    while len(a):
+        low, high = np.minimum(root[a], root[b]), np.maximum(root[a], root[b])
+        apart = low < high
+        if not apart.any():
+            break
+        a, b = a[apart], b[apart]
+        np.minimum.at(root, high[apart], low[apart])
+        while (root[root] != root).any():
+            root = root[root]
+    return root

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gamekeep.llm.components import components
+from gamekeep.llm.components import components, smallest_linked
 from gamekeep.sinks.refresh import stage
 
 TILE_ROWS = 4096
@@ -100,21 +100,6 @@ class CoverTree:
         return tree
 
 
-def _smallest_linked(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """For each of ``size`` vectors the smallest one it is joined to by links a-b."""
-    root = np.arange(size)
-    while len(a):
-        low, high = np.minimum(root[a], root[b]), np.maximum(root[a], root[b])
-        apart = low < high
-        if not apart.any():
-            break
-        a, b = a[apart], b[apart]
-        np.minimum.at(root, high[apart], low[apart])
-        while (root[root] != root).any():
-            root = root[root]
-    return root
-
-
 class LinkCounter:
     """Links between the vectors of two trees, as counts and as components."""
 
@@ -172,7 +157,7 @@ class LinkCounter:
                 run = np.arange(tree.begin[node], tree.end[node]) + own * shift
                 links.append(np.stack([np.full(len(run) - 1, run[0]), run[1:]]))
         a, b = np.concatenate(links, axis=1) if links else np.zeros((2, 0), int)
-        return _smallest_linked(shift + len(self.b.points), a, b)
+        return smallest_linked(shift + len(self.b.points), a, b)
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gamekeep.llm.columns import pack
-from gamekeep.llm.components import components
+from gamekeep.llm.components import components, smallest_linked
 from gamekeep.llm.shingles import mix, shingle_set
 from gamekeep.sinks.refresh import stage
 
@@ -27,6 +27,8 @@ MINIMA = 4 * SIDE
 # with a probability below one in 100,000.
 LEAST_SHARED = 16
 SIMILAR, OF = 75, 100
+# Sets and shingles that one side of a block holds, about.
+BLOCK_SETS, BLOCK_SHINGLES = 1024, 1 << 18
 
 _SEEDS = mix(np.arange(1, 2 * MINIMA + 1, dtype=np.uint64))
 _FLIPS, _FACTORS = _SEEDS[:MINIMA, None], _SEEDS[MINIMA:, None] | np.uint64(1)
@@ -87,14 +89,6 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
 
-def _promising(a: str, b: str) -> Column:
-    """Sizes that allow the similarity, and enough equal minimum hashes."""
-    fits = (OF * F.least(f"{a}.n_shingles", f"{b}.n_shingles")) >= (
-        SIMILAR * F.greatest(f"{a}.n_shingles", f"{b}.n_shingles")
-    )
-    return fits & (_shared_minima(a, b) >= LEAST_SHARED)
-
-
 def _shared_minima(a: str, b: str) -> Column:
     equal = [
         (F.get(F.col(f"{a}.minima"), F.lit(k)) == F.get(F.col(f"{b}.minima"), F.lit(k))).cast("int")
@@ -144,9 +138,10 @@ def link_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     part and come last; groups of such rows only have a null component_id.
 
     Equal sets are merged first. Each set is then compared with the leader of a
-    table that it shares most with, which joins large groups without forming
-    their pairs. Only sets that share a table and are still apart are compared
-    pair by pair, so no link between groups is left out.
+    table that it shares most with, which joins most copies without forming
+    their pairs. Where such a cluster of candidates is still apart, the sets
+    outside its largest group are compared with all of the cluster, block by
+    block, so no link between groups is left out.
     """
     id_type = docs.schema[doc_id].dataType.simpleString()
     rows = docs.select(F.col(doc_id).alias("id"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
@@ -167,31 +162,78 @@ def link_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     texts = stage(rows.join(owner, same_row).select("node", "text"), "texts")
     traits = sets.select("node", F.struct("n_shingles", "minima").alias("traits"))
 
-    links = stage(_linked(_nearest_leaders(tables, traits), texts), "linked")
-    links = links.unionByName(_linked(_still_apart(tables, traits, components(links)), texts))
+    led = stage(_led(tables, traits), "led")
+    best = F.max(F.struct("shared", "leader"))["leader"]
+    nearest = led.groupBy(F.col("node").alias("b")).agg(best.alias("a"))
+    links = stage(_linked(nearest, texts), "linked")
+    clusters = components(led.select(F.col("leader").alias("a"), F.col("node").alias("b")))
+    links = links.unionByName(_linked_in_blocks(sets, texts, clusters, components(links)))
     return _groups(sketches, components(links))
 
 
-def _nearest_leaders(tables: DataFrame, traits: DataFrame) -> DataFrame:
-    """Each set with the leader (smallest set of a table) that it shares most minima with."""
+def _led(tables: DataFrame, traits: DataFrame) -> DataFrame:
+    """Sets with the leaders (smallest sets) of their tables, where they look similar."""
     leaders = tables.groupBy("key").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
     led = tables.join(leaders.where("leader < last"), "key").where("leader < node")
     led = led.select("leader", "node").distinct()
     led = led.join(traits.select("node", F.col("traits").alias("y")), "node")
     led = led.join(traits.select(F.col("node").alias("leader"), F.col("traits").alias("x")), "leader")
-    best = F.max(F.struct(_shared_minima("x", "y").alias("shared"), "leader"))["leader"]
-    return led.where(_promising("x", "y")).groupBy(F.col("node").alias("b")).agg(best.alias("a"))
-
-
-def _still_apart(tables: DataFrame, traits: DataFrame, joined: DataFrame) -> DataFrame:
-    """Pairs of sets that share a table but no component."""
-    placed = tables.join(joined, "node", "left").select("key", "node", F.coalesce("root", "node").alias("root"))
-    mixed = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    apart = stage(placed.join(mixed.select("key"), "key", "left_semi").join(traits, "node"), "apart")
-    x = apart.select("key", F.col("node").alias("a"), F.col("root").alias("root_a"), F.col("traits").alias("x"))
-    y = apart.select("key", F.col("node").alias("b"), F.col("root").alias("root_b"), F.col("traits").alias("y"))
-    pairs = x.join(y, "key").where((F.col("root_a") < F.col("root_b")) & _promising("x", "y"))
-    return pairs.select("a", "b").distinct()
+    led = led.select("leader", "node", _shared_minima("x", "y").alias("shared"))
+    return led.where(F.col("shared") >= LEAST_SHARED)
+
+
+def _linked_in_blocks(sets: DataFrame, texts: DataFrame, clusters: DataFrame, joined: DataFrame) -> DataFrame:
+    """Links (a, b) that join what is still apart within clusters of candidates.
+
+    A cluster is cut into parts of bounded size. Each block takes the sets of
+    one part that lie outside the cluster's largest group, and all sets of
+    another; it returns one link for each set it joins to others.
+    """
+    heads = clusters.select("root").distinct().select(F.col("root").alias("node"), "root")
+    placed = clusters.unionByName(heads).withColumnRenamed("root", "cluster").join(sets.select("node", "n_shingles"), "node")
+    placed = placed.join(joined, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    placed = stage(placed, "placed")
+    groups = placed.groupBy("cluster", "root").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("size"))
+    groups = groups.groupBy("cluster").agg(
+        F.max(F.struct("n", "root"))["root"].alias("main"),
+        F.count("*").alias("groups"),
+        F.ceil(F.greatest(F.sum("n") / BLOCK_SETS, F.sum("size") / BLOCK_SHINGLES)).cast("int").alias("parts"),
+    )
+    apart = placed.join(groups.where("groups > 1"), "cluster")
+    apart = apart.withColumn("part", F.pmod(F.xxhash64("node"), "parts").cast("int"))
+    others = F.sequence(F.lit(0), F.col("parts") - 1)
+    left = apart.where("root <> main").select("cluster", "node", F.col("part").alias("x"), F.explode(others).alias("y"))
+    right = apart.select("cluster", "node", F.explode(others).alias("x"), F.col("part").alias("y"))
+    rows = left.withColumn("left", F.lit(True)).unionByName(right.withColumn("left", F.lit(False)))
+    return rows.join(texts, "node").groupBy("cluster", "x", "y").applyInArrow(_link_block, "a binary, b binary")
+
+
+def _link_block(block: pa.Table) -> pa.Table:
+    """Compare every left set with every right one by the shingles both sides hold."""
+    is_left = block["left"].to_numpy()
+    nodes = block["node"].to_pylist()
+    sets = [shingle_set(t.as_buffer()) for t in block["text"].cast(pa.binary())]
+    sides = [np.flatnonzero(is_left), np.flatnonzero(~is_left)]
+    if not all(map(len, sides)):
+        return pa.table({"a": pa.array([], pa.binary()), "b": pa.array([], pa.binary())})
+    held = [np.concatenate([sets[k] for k in side]) for side in sides]
+    owners = [np.repeat(np.arange(len(side)), [len(sets[k]) for k in side]) for side in sides]
+    common = np.intersect1d(*held)
+    both = np.zeros([len(side) for side in sides], np.float32)
+    for first in range(0, len(common), 4096):
+        some, holds = common[first : first + 4096], []
+        for side, shingles, owner in zip(sides, held, owners):
+            place = np.minimum(np.searchsorted(some, shingles), len(some) - 1)
+            found = some[place] == shingles
+            holds.append(np.zeros((len(side), len(some)), np.float32))
+            holds[-1][owner[found], place[found]] = 1
+        both += holds[0] @ holds[1].T
+    sizes = [np.array([len(sets[k]) for k in side]) for side in sides]
+    linked = OF * both.astype(np.int64) >= SIMILAR * (sizes[0][:, None] + sizes[1][None, :] - both.astype(np.int64))
+    a, b = np.nonzero(linked)
+    roots = smallest_linked(len(sets), sides[0][a], sides[1][b])
+    pairs = [(nodes[k], nodes[r]) for k, r in enumerate(roots) if nodes[k] != nodes[r]]
+    return pa.table({"a": pa.array([p[0] for p in pairs], pa.binary()), "b": pa.array([p[1] for p in pairs], pa.binary())})
 
 
 def _groups(sketches: DataFrame, joined: DataFrame) -> DataFrame:
