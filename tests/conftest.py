@@ -1,18 +1,10 @@
-import math
-import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-from gamekeep.sources.tables import SOURCE_NAMES, Sources
-
-DATA_DIR = os.environ["TEST_DATA_DIR"]
-
-
-def data_folder(name: str) -> str:
-    return os.path.join(DATA_DIR, name)
+from gamekeep.sources.tables import Sources
+from table_checks import data_folder
 
 
 @pytest.fixture(scope="session")
@@ -47,61 +39,3 @@ def src_cache(spark):
         return cache[folder]
 
     return get
-
-
-def duck(folder: str):
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for n in SOURCE_NAMES:
-        con.execute(f"CREATE VIEW {n} AS SELECT * FROM read_parquet('{folder}/{n}.parquet')")
-    return con
-
-
-def _norm(v):
-    if v is None:
-        return None
-    if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        if v.is_integer():
-            return int(v)
-        return round(v, 9)
-    if hasattr(v, "to_pydatetime"):
-        return v.to_pydatetime().replace(tzinfo=None)
-    if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
-        return tuple(_norm(x) for x in v.tolist())
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    try:
-        import pandas as pd
-
-        if v is pd.NaT:
-            return None
-    except ImportError:
-        pass
-    return v
-
-
-def rows_of_spark(df, cols=None):
-    cols = cols or df.columns
-    return sorted((tuple(_norm(r[c]) for c in cols) for r in df.select(*cols).collect()), key=repr)
-
-
-def rows_of_duck(con, sql, cols):
-    rel = con.execute(sql)
-    names = [d[0] for d in rel.description]
-    out = []
-    for r in rel.fetchall():
-        d = dict(zip(names, r))
-        out.append(tuple(_norm(d[c]) for c in cols))
-    return sorted(out, key=repr)
-
-
-def assert_same_rows(df, con, sql):
-    a = rows_of_spark(df)
-    b = rows_of_duck(con, sql, df.columns)
-    assert len(a) == len(b), (len(a), len(b))
-    if a != b:
-        only_a = [r for r in a if r not in set(b)][:5]
-        only_b = [r for r in b if r not in set(a)][:5]
-        raise AssertionError(f"differs: spark-only {only_a} sql-only {only_b}")

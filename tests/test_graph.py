@@ -39,7 +39,7 @@ def test_title_families_match_union_find(spark, src_cache, folder):
 
 def test_coplay_rank_matches_dense_fixed_point(spark, src_cache):
     import os
-    from conftest import data_folder
+    from table_checks import data_folder
 
     src = src_cache(data_folder("sf0.01"))
     facts = activity.Facts(src)

@@ -1,7 +1,7 @@
 from gamekeep.plans import refresh, tables
 from gamekeep.sinks.refresh import JdbcTarget, replace_table
 
-from conftest import data_folder
+from table_checks import data_folder
 
 # An in-memory database inside the test's own JVM; nothing listens on a port.
 URL = "jdbc:derby:memory:gamekeep_test;create=true"

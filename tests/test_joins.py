@@ -4,7 +4,7 @@ from gamekeep.operators.joins import lookup_join
 from gamekeep.plans import tables
 from gamekeep.sources.tables import SOURCE_SCHEMAS, Sources
 
-from conftest import data_folder
+from table_checks import data_folder
 
 
 def _rows(df):

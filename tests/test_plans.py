@@ -5,7 +5,7 @@ import pytest
 
 from gamekeep.plans import activity, approx, catalog, graph, quality, tables
 
-from conftest import data_folder
+from table_checks import data_folder
 
 JOBS = [
     tables.game_table,

@@ -9,7 +9,7 @@ from gamekeep.operators import crosswalks as xw
 from gamekeep.plans import tables
 from gamekeep.sources.tables import Sources
 
-from conftest import data_folder
+from table_checks import data_folder
 
 WS = " \t\n\x0b\x0c\r"
 ALNUM = set("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789")

@@ -6,7 +6,7 @@ from gamekeep.plans import activity as A
 from gamekeep.plans import catalog as C
 from gamekeep.plans import quality as Q
 
-from conftest import assert_same_rows, duck
+from table_checks import assert_same_rows, duck
 
 CASES = [
     (runs.game_representative, C.GAME_REPRESENTATIVE_SQL),

@@ -5,7 +5,7 @@ import pytest
 from gamekeep.plans import tables as T
 from gamekeep.sources.tables import SOURCE_SCHEMAS, Sources
 
-from conftest import assert_same_rows, duck
+from table_checks import assert_same_rows, duck
 
 CASES = [
     ("user_profile", lambda s: T.user_profile_table(s), T.USER_PROFILE_TABLE_SQL),
