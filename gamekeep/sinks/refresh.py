@@ -56,7 +56,7 @@ class ParquetTarget:
         if table_exists(spark, path) and not owned:
             raise RuntimeError(f"{path} holds a table this library did not create; not replacing it")
         if not owned:
-            spark.createDataFrame([(table,)], "table string").write.parquet(self._marker(table))
+            spark.createDataFrame([(table,)], "table string").write.mode("append").parquet(self._marker(table))
         df.write.mode("overwrite").parquet(path)
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:

@@ -144,7 +144,7 @@ def start_hourly_earn_counts(
         added = seen.insert_new(new, batch_id)
         routes = added.select("route").distinct()
         recount = (
-            seen.read(spark)
+            seen.read(spark, added.schema)
             .join(routes, "route", "left_semi")
             .groupBy("route", "window_start")
             .agg(F.count("*").alias("n_earns"), F.count_distinct("user_id").alias("n_players"))
@@ -157,7 +157,8 @@ def start_hourly_earn_counts(
 
 
 def read_hourly(spark: SparkSession, hourly_path: str) -> DataFrame:
-    return spark.read.parquet(hourly_path).select("window_start", "n_earns", "n_players")
+    columns = "window_start timestamp_ntz, n_earns long, n_players long, route int"
+    return spark.read.schema(columns).parquet(hourly_path).drop("route")
 
 
 def start_trophy_rarity(

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gamekeep.sinks.refresh import table_exists
 
@@ -43,8 +44,9 @@ class InsertOnlyTable:
     path: str
     keys: tuple[str, ...]
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.path)
+    def read(self, spark: SparkSession, columns: StructType | None = None) -> DataFrame:
+        """All rows; with declared columns, a table that holds none yet can be read too."""
+        return (spark.read.schema(columns) if columns else spark.read).parquet(self.path)
 
     def rows(self, spark: SparkSession) -> DataFrame:
         return self.read(spark).drop("route", "batch_id")
@@ -57,14 +59,11 @@ class InsertOnlyTable:
         """
         spark = batch.sparkSession
         if path_exists(spark, self.path):
-            routes = batch.select("route").distinct()
-            have = (
-                self.read(spark)
-                .where(F.col("batch_id") < batch_id)
-                .join(routes, "route", "left_semi")
-            )
+            routes = [r[0] for r in batch.select("route").distinct().collect()]
+            have = self.read(spark).where((F.col("batch_id") < batch_id) & F.col("route").isin(routes))
             batch = batch.join(have, null_safe_on(batch, have, self.keys), "left_anti")
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
+        batch = batch.withColumn("batch_id", F.lit(batch_id))
+        batch.write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
         ).partitionBy("route", "batch_id").parquet(self.path)
-        return self.read(spark).where(F.col("batch_id") == batch_id)
+        return self.read(spark, batch.schema).where(F.col("batch_id") == batch_id)
