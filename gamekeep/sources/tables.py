@@ -147,6 +147,29 @@ class Sources:
             user_earned_trophy=r("raw_user_earned_trophy"),
         )
 
+    @classmethod
+    def from_jdbc(
+        cls,
+        spark: SparkSession,
+        url: str,
+        schema: str | None = None,
+        properties: dict[str, str] | None = None,
+        partitions: dict[str, dict] | None = None,
+    ) -> "Sources":
+        """Read the seven tables of a database.
+
+        ``partitions`` maps a table name to the options of ``read_jdbc_source``
+        that split its read, such as ``predicates``; the two activity tables
+        should have them.
+        """
+        prefix = f"{schema}." if schema else ""
+        return cls.from_frames(
+            {
+                n: read_jdbc_source(spark, url, f"{prefix}{n}", n, properties, **(partitions or {}).get(n, {}))
+                for n in SOURCE_NAMES
+            }
+        )
+
     @classmethod
     def from_frames(cls, frames: dict[str, DataFrame]) -> "Sources":
         """Build from frames keyed by source table name, conforming each."""
