@@ -11,9 +11,8 @@ Design notes for scale:
 - Titles are keyed *before* they fan out over their links, so the slug and
   hash run once per title, not once per link.
 - Catalogue joins are plain equi-joins on text ids between dimension-sized
-  tables. Fact rows (plays, earns) meet dimensions through
-  ``operators.joins.lookup_join``, which broadcasts a dimension only after
-  counting it and splits off hot ids otherwise.
+  tables. Fact rows (plays, earns) meet releases and trophies through
+  ``operators.joins.salted_join``, which spreads hot ids over many tasks.
 - A null game (a title with a null name) is an ordinary grouping value; no
   join is ever made on the game key itself, so it needs no null-safe join.
 """
@@ -31,7 +30,6 @@ from gamekeep.functions.sqltext import (
     key_sql,
     slug_sql,
 )
-from gamekeep.operators.joins import lookup_join
 from gamekeep.sources.tables import Sources
 
 
@@ -179,7 +177,7 @@ def known_users(src: Sources, facts: DataFrame, user_col: str = "user_id") -> Da
     a function of the id itself, so no profile column needs to be carried.
     """
     ids = src.user_profile.select(F.col("id").alias(user_col))
-    return lookup_join(facts, ids, user_col, "left_semi")
+    return facts.join(ids, user_col, "left_semi")
 
 
 # SQL statements of what the views above return (DuckDB dialect), for tests.

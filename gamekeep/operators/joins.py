@@ -1,19 +1,10 @@
-"""Size-checked lookups of fact rows in a dimension, safe under hot keys.
+"""Lookups of activity rows in a dimension, even under hot keys.
 
-Activity facts are joined to dimensions on ids that can be very uneven: one
-free release is played by most players, one trophy holds a tenth of all
-earns. ``lookup_join`` picks the plan explicitly:
-
-1. The dimension is counted. If it has at most ``max_broadcast_rows`` rows it
-   is broadcast (its size is now a checked bound) and no fact row moves.
-2. Otherwise the facts' per-key counts are aggregated (map-side combined) and
-   keys holding at least ``hot_share`` of all fact rows are split off. There
-   are at most ``1 / hot_share`` of them, so they and their dimension rows
-   are broadcast to the hot fact rows, while the remaining keys use an
-   ordinary shuffle join whose partitions are even.
-
-Streaming facts skip step 2 (they cannot be counted up front); adaptive
-execution still splits skewed partitions there.
+Activity facts meet dimensions on ids that can be very uneven: one free
+release is played by most players, one trophy holds a tenth of all earns.
+``salted_join`` spreads every key over a fixed number of salts, so the plan is
+the same at every size and no pass over the data has to find hot keys first.
+Dimensions small enough for Spark's own broadcast limit are still broadcast.
 """
 
 from __future__ import annotations
@@ -21,40 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
-DEFAULT_HOT_SHARE = 0.01
+SALTS = 16
+
 
+def salted_join(facts: DataFrame, dim: DataFrame, key: str, salts: int = SALTS) -> DataFrame:
+    """Inner join of ``facts`` to ``dim`` on ``key``, each key dealt over ``salts`` parts.
 
-def lookup_join(
-    facts: DataFrame,
-    dim: DataFrame,
-    key: str,
-    how: str = "inner",
-    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
-    hot_share: float = DEFAULT_HOT_SHARE,
-) -> DataFrame:
-    """Join ``facts`` to ``dim`` on ``key`` (inner, left_semi or left_anti)."""
-    if how not in ("inner", "left_semi", "left_anti"):
-        raise ValueError(f"unsupported join type {how!r}")
-    if dim.count() <= max_broadcast_rows:
-        return facts.join(F.broadcast(dim), key, how)
-    if facts.isStreaming:
-        return facts.join(dim, key, how)
-    counts = facts.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("_n")).cache()
-    total = counts.agg(F.sum("_n")).first()[0] or 0
-    hot = counts.where(F.col("_n") >= max(1, int(total * hot_share))).select(key)
-    hot = hot.checkpoint(eager=True)
-    if hot.count() == 0:
-        counts.unpersist()
-        return facts.join(dim, key, how)
-    hot_facts = facts.join(F.broadcast(hot), key, "left_semi")
-    cold_facts = facts.join(F.broadcast(hot), key, "left_anti")
-    hot_dim = dim.join(F.broadcast(hot), key, "left_semi").checkpoint(eager=True)
-    if hot_dim.count() > max_broadcast_rows:
-        # The hot keys' own dimension rows are too many to ship: shuffle them too.
-        hot_dim_side = hot_dim
-    else:
-        hot_dim_side = F.broadcast(hot_dim)
-    out = hot_facts.join(hot_dim_side, key, how).unionByName(cold_facts.join(dim, key, how))
-    counts.unpersist()
-    return out
+    A fact row's salt is a hash of the whole row, so recomputed tasks deal rows
+    alike; the dimension is repeated once for each salt. Null keys never match.
+    """
+    dealt = facts.withColumn("_salt", F.pmod(F.xxhash64(*facts.columns), F.lit(salts)).cast("int"))
+    repeated = dim.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return dealt.join(repeated, [key, "_salt"]).drop("_salt")

@@ -11,17 +11,21 @@ is expressed as aggregates, joins and small windows:
 - Windows are only partitioned by the player, and only over per-player
   aggregates or top-k filters (which Spark turns into a partial top-k before
   the shuffle); no window is partitioned by a trophy or a game.
-- Lookups from a trophy key to its collection and game are distinct,
-  one-row-per-key dimension frames.
+- A trophy's collection, game and grades come with the lookup that finds its
+  key; where earns meet a per-trophy result later, the join is salted.
 """
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gamekeep.functions.keys import stable_key
 from gamekeep.functions.sqltext import USER_GAME_CTE, USER_TROPHY_CTE, key_sql
 from gamekeep.operators import crosswalks as xw
+from gamekeep.operators.joins import salted_join
 from gamekeep.plans import tables
 from gamekeep.sinks.refresh import stage
 from gamekeep.sources.tables import Sources
@@ -30,23 +34,38 @@ GRADES = ("platinum", "gold", "silver", "bronze")
 
 
 class Facts:
-    """The keyed fact and dimension frames of one snapshot, built once.
+    """The keyed fact and dimension frames of one snapshot, each built on first use.
 
-    ``user_trophy`` and ``user_game`` are the application tables;
+    ``user_trophy`` and ``user_game`` are the application tables; ``earns``
+    gives the player-trophy rows along with attributes of their trophies.
     ``trophy_info`` has one row per trophy key with its collection and one
     flag per grade (true when any source row of that key has the grade);
-    ``trophy_game`` maps a trophy key to its game.
+    ``trophy_game`` maps a trophy key to its game. The crosswalks are
+    dimension-sized and feed several joins, so they are staged once.
     """
 
     def __init__(self, src: Sources):
         self.src = src
-        # The crosswalks are dimension-sized and feed several joins of every
-        # job; staging them once turns each later use into a file scan.
-        self.links = stage(xw.game_crosswalk(src), "facts-links")
-        self.collections = stage(xw.collection_crosswalk(src, self.links), "facts-collections")
-        self.trophies = stage(xw.trophy_crosswalk(src, self.collections), "facts-trophies")
-        self.user_trophy = tables.user_trophy_table(src, trophies=self.trophies)
-        self.user_game = tables.user_game_table(src, links=self.links)
+
+    @cached_property
+    def links(self) -> DataFrame:
+        return stage(xw.game_crosswalk(self.src), "facts-links")
+
+    @cached_property
+    def collections(self) -> DataFrame:
+        return stage(xw.collection_crosswalk(self.src, self.links), "facts-collections")
+
+    @cached_property
+    def trophies(self) -> DataFrame:
+        return stage(xw.trophy_crosswalk(self.src, self.collections), "facts-trophies")
+
+    @cached_property
+    def user_trophy(self) -> DataFrame:
+        return tables.user_trophy_table(self.src, trophies=self.trophies)
+
+    @cached_property
+    def user_game(self) -> DataFrame:
+        return tables.user_game_table(self.src, links=self.links)
 
     @property
     def trophy_info(self) -> DataFrame:
@@ -69,6 +88,28 @@ class Facts:
             colls, "trophy_collection_id"
         )
 
+    @cached_property
+    def _trophy_lookup(self) -> DataFrame:
+        """Source trophy ids with the key, collection, game and grades they stand for."""
+        keys = self.trophies.select(F.col("trophy_id").alias("source_id"), F.col("trophy_uuid").alias("trophy_id"))
+        games = self.trophy_game.select("trophy_id", "game_id")
+        return stage(keys.join(self.trophy_info, "trophy_id").join(games, "trophy_id").distinct(), "facts-trophy-lookup")
+
+    def earns(self, *attributes: str) -> DataFrame:
+        """Player-trophy rows with the named attributes of their trophy.
+
+        Attributes: trophy_collection_id, game_id, is_platinum, is_gold,
+        is_silver, is_bronze. They come with the one lookup that finds the
+        trophy key, so jobs never join earns to a popular trophy again.
+        """
+        raw = self.src.user_earned_trophy.select("user_id", F.col("trophy_id").alias("source_id"), "earned_at")
+        lookup = self._trophy_lookup.select("source_id", "trophy_id", *attributes)
+        return (
+            salted_join(xw.known_users(self.src, raw), lookup, "source_id")
+            .select(stable_key(F.col("user_id")).alias("user_id"), "trophy_id", "earned_at", *attributes)
+            .distinct()
+        )
+
     @property
     def timed_earns(self) -> DataFrame:
         """Player-trophy rows with a known earn time."""
@@ -105,17 +146,29 @@ FROM raw_user_earned_trophy GROUP BY user_id, trophy_id, earned_at
 
 
 def trophy_rarity(src: Sources, facts: Facts | None = None) -> DataFrame:
-    """Per trophy: earners over the collection's active players (null when none)."""
+    """Per trophy: earners over the collection's active players (null when none).
+
+    Earns are first gathered per (player, collection), a list bounded by the
+    collection's trophies. Each list then counts once for every trophy in it and
+    once, under a null trophy, for the collection: one pass gives both counts.
+    """
     f = facts or Facts(src)
     info = f.trophy_info.select("trophy_id", "trophy_collection_id")
-    pairs = f.user_trophy.select("user_id", "trophy_id").distinct()
-    earners = pairs.groupBy("trophy_id").agg(F.count("*").alias("earners"))
-    coll_players = (
-        pairs.join(info, "trophy_id")
-        .select("user_id", "trophy_collection_id")
-        .distinct()
-        .groupBy("trophy_collection_id")
-        .agg(F.count("*").alias("collection_players"))
+    earned = (
+        f.earns("trophy_collection_id")
+        .groupBy("user_id", "trophy_collection_id")
+        .agg(F.collect_set("trophy_id").alias("trophies"))
+    )
+    no_trophy = F.array(F.lit(None).cast("string"))
+    counts = stage(
+        earned.select("trophy_collection_id", F.explode(F.concat("trophies", no_trophy)).alias("trophy_id"))
+        .groupBy("trophy_collection_id", "trophy_id")
+        .agg(F.count("*").alias("n")),
+        "rarity-counts",
+    )
+    earners = counts.where(F.col("trophy_id").isNotNull()).select("trophy_id", F.col("n").alias("earners"))
+    coll_players = counts.where(F.col("trophy_id").isNull()).select(
+        "trophy_collection_id", F.col("n").alias("collection_players")
     )
     out = info.join(earners, "trophy_id", "left").join(coll_players, "trophy_collection_id", "left")
     e = F.coalesce("earners", F.lit(0)).cast("bigint")
@@ -148,18 +201,19 @@ LEFT JOIN cp ON cp.trophy_collection_id = i.trophy_collection_id
 def collection_completion(src: Sources, facts: Facts | None = None) -> DataFrame:
     """Per (player, collection) with an earn: earned and total trophies, platinum, last earn."""
     f = facts or Facts(src)
-    info = f.trophy_info
-    totals = info.groupBy("trophy_collection_id").agg(F.count("*").alias("n_total"))
+    totals = f.trophy_info.groupBy("trophy_collection_id").agg(F.count("*").alias("n_total"))
     per = (
-        f.user_trophy.join(info, "trophy_id")
+        f.earns("trophy_collection_id", "is_platinum")
+        .groupBy("user_id", "trophy_collection_id", "trophy_id", "is_platinum")
+        .agg(F.max("earned_at").alias("earned_at"))
         .groupBy("user_id", "trophy_collection_id")
         .agg(
-            F.count_distinct("trophy_id").alias("n_earned"),
+            F.count("*").alias("n_earned"),
             F.max("is_platinum").alias("has_platinum"),
             F.max("earned_at").alias("last_earned_at"),
         )
     )
-    return per.join(totals, "trophy_collection_id").select(
+    return salted_join(per, totals, "trophy_collection_id").select(
         "user_id",
         "trophy_collection_id",
         "n_earned",
@@ -187,20 +241,28 @@ GROUP BY u.user_id, i.trophy_collection_id
 
 
 def user_trophy_summary(src: Sources, facts: Facts | None = None) -> DataFrame:
-    """Per player: distinct trophies in total and by grade, collections, first and last earn."""
+    """Per player: distinct trophies in total and by grade, collections, first and last earn.
+
+    Repeated earns collapse to trophies, trophies to collections, and collections
+    to players, so plain sums give every distinct count.
+    """
     f = facts or Facts(src)
-    info = f.trophy_info
-    per = f.user_trophy.join(info, "trophy_id").groupBy("user_id").agg(
-        F.count_distinct("trophy_id").alias("n_total"),
-        *[
-            F.count_distinct(F.when(F.col(f"is_{g}"), F.col("trophy_id"))).alias(f"n_{g}")
-            for g in GRADES
-        ],
-        F.count_distinct("trophy_collection_id").alias("n_collections"),
-        F.min("earned_at").alias("first_earned_at"),
-        F.max("earned_at").alias("last_earned_at"),
+    grades = [f"is_{g}" for g in GRADES]
+    span = [F.min("first_earned_at").alias("first_earned_at"), F.max("last_earned_at").alias("last_earned_at")]
+    return (
+        f.earns("trophy_collection_id", *grades)
+        .groupBy("user_id", "trophy_collection_id", "trophy_id", *grades)
+        .agg(F.min("earned_at").alias("first_earned_at"), F.max("earned_at").alias("last_earned_at"))
+        .groupBy("user_id", "trophy_collection_id")
+        .agg(F.count("*").alias("n_total"), *[F.count_if(f"is_{g}").alias(f"n_{g}") for g in GRADES], *span)
+        .groupBy("user_id")
+        .agg(
+            F.sum("n_total").alias("n_total"),
+            *[F.sum(f"n_{g}").alias(f"n_{g}") for g in GRADES],
+            F.count("*").alias("n_collections"),
+            *span,
+        )
     )
-    return per
 
 
 USER_TROPHY_SUMMARY_SQL = f"""
@@ -360,7 +422,7 @@ def time_to_platinum(src: Sources, facts: Facts | None = None) -> DataFrame:
     """Per (player, collection) with a platinum: first earn, platinum time, seconds between."""
     f = facts or Facts(src)
     per = (
-        f.timed_earns.join(f.trophy_info, "trophy_id")
+        f.earns("trophy_collection_id", "is_platinum")
         .groupBy("user_id", "trophy_collection_id")
         .agg(
             F.min("earned_at").alias("first_earned_at"),
@@ -419,58 +481,36 @@ SELECT user_id, CAST(position AS INTEGER) AS position, game_id, last_played_at F
 
 
 def game_coplay_pairs(
-    src: Sources,
-    min_common: int = 10,
-    facts: Facts | None = None,
-    heavy_games: int = 200,
-    chunks: int = 16,
+    src: Sources, min_common: int = 10, facts: Facts | None = None, chunks: int = 8
 ) -> DataFrame:
     """Pairs of games (a < b) played by at least ``min_common`` common players, with Jaccard.
 
     Games with fewer than ``min_common`` players cannot be in a qualifying
-    pair, so they are removed exactly before the pairs are formed. A player's
-    pairs come from a self-join on the player. Players with more than
-    ``heavy_games`` games have their list cut into ``chunks`` hash chunks and
-    each (chunk, chunk) block is joined on its own, so no task forms all pairs
-    of one such player. Pair counts are combined map-side before the shuffle
-    on (a, b).
+    pair, so they are removed exactly before the pairs are formed. Every player's
+    games are dealt into ``chunks`` parts by hash and each pair of parts is joined
+    under its own key, so no task forms all pairs of one player with many games.
+    Pair counts are combined map-side before the shuffle on (a, b).
     """
     f = facts or Facts(src)
-    ug = f.user_game.where(F.col("game_id").isNotNull()).select("user_id", "game_id").distinct()
-    players = ug.groupBy("game_id").agg(F.count("*").alias("n"))
-    keep = players.where(F.col("n") >= min_common)
-    ug = ug.join(keep.select("game_id"), "game_id", "left_semi")
-    sizes = ug.groupBy("user_id").agg(F.count("*").alias("_k"))
-    heavy = sizes.where(F.col("_k") > heavy_games).select("user_id")
-    light_ug = ug.join(heavy, "user_id", "left_anti")
-    heavy_ug = ug.join(heavy, "user_id", "left_semi").withColumn(
-        "_c", F.pmod(F.xxhash64("game_id"), F.lit(chunks))
-    )
-
-    def pairs_of(a: DataFrame, b: DataFrame, keys: list[str]) -> DataFrame:
-        return a.join(b, keys).where(F.col("game_a") < F.col("game_b")).select("game_a", "game_b")
-
-    light = pairs_of(
-        light_ug.select("user_id", F.col("game_id").alias("game_a")),
-        light_ug.select("user_id", F.col("game_id").alias("game_b")),
-        ["user_id"],
-    )
-    all_chunks = F.sequence(F.lit(0), F.lit(chunks - 1))
-    heavy_a = heavy_ug.select(
-        "user_id", F.col("game_id").alias("game_a"), F.col("_c").alias("_ca"), F.explode(all_chunks).alias("_cb")
-    )
-    heavy_b = heavy_ug.select(
-        "user_id", F.col("game_id").alias("game_b"), F.explode(all_chunks).alias("_ca"), F.col("_c").alias("_cb")
-    )
-    heavy_pairs = pairs_of(heavy_a, heavy_b, ["user_id", "_ca", "_cb"])
+    played = stage(
+        f.user_game.where(F.col("game_id").isNotNull()).select("user_id", "game_id").distinct(), "coplay-games"
+    )
+    players = played.groupBy("game_id").agg(F.count("*").alias("n")).where(F.col("n") >= min_common)
+    players = stage(players, "coplay-players")
+    part = F.pmod(F.xxhash64("game_id"), F.lit(chunks)).cast("int")
+    parts = F.explode(F.sequence(F.lit(0), F.lit(chunks - 1)))
+    frequent = salted_join(played, players.select("game_id"), "game_id")
+    a = frequent.select("user_id", F.col("game_id").alias("game_a"), part.alias("part_a"), parts.alias("part_b"))
+    b = frequent.select("user_id", F.col("game_id").alias("game_b"), parts.alias("part_a"), part.alias("part_b"))
     pairs = (
-        light.unionByName(heavy_pairs)
+        a.join(b, ["user_id", "part_a", "part_b"])
+        .where(F.col("game_a") < F.col("game_b"))
         .groupBy("game_a", "game_b")
         .agg(F.count("*").alias("n_common"))
         .where(F.col("n_common") >= min_common)
     )
-    na = keep.select(F.col("game_id").alias("game_a"), F.col("n").alias("na"))
-    nb = keep.select(F.col("game_id").alias("game_b"), F.col("n").alias("nb"))
+    na = players.select(F.col("game_id").alias("game_a"), F.col("n").alias("na"))
+    nb = players.select(F.col("game_id").alias("game_b"), F.col("n").alias("nb"))
     return pairs.join(na, "game_a").join(nb, "game_b").select(
         "game_a",
         "game_b",
@@ -530,9 +570,9 @@ def earned_without_play(src: Sources, facts: Facts | None = None) -> DataFrame:
     """(player, game) pairs with earned trophies but no play of that game (null games match)."""
     f = facts or Facts(src)
     credited = (
-        f.user_trophy.select("user_id", "trophy_id")
+        f.earns("game_id")
+        .select("user_id", "trophy_id", "game_id")
         .distinct()
-        .join(f.trophy_game.select("trophy_id", "game_id"), "trophy_id")
         .groupBy("user_id", "game_id")
         .agg(F.count("*").alias("n_trophies"))
     )
@@ -562,7 +602,7 @@ def rarest_trophies_per_user(src: Sources, k: int = 3, facts: Facts | None = Non
     """Each player's ``k`` rarest distinct trophies (ties by trophy id)."""
     f = facts or Facts(src)
     rarity = trophy_rarity(src, f).select("trophy_id", "rarity")
-    mine = f.user_trophy.select("user_id", "trophy_id").distinct().join(rarity, "trophy_id")
+    mine = salted_join(f.user_trophy.select("user_id", "trophy_id").distinct(), rarity, "trophy_id")
     w = Window.partitionBy("user_id").orderBy(F.col("rarity").asc(), F.col("trophy_id").asc())
     return (
         mine.select("user_id", "trophy_id", "rarity", F.row_number().over(w).alias("position"))
@@ -587,12 +627,11 @@ def earning_sessions(
 
     Rows are ordered only within (player, day) chunks, so even a player with
     a huge share of all earns is sorted by many tasks. Within a day, a row
-    starts a session when the gap to the previous row exceeds the limit.
-    Whether a day's first row starts one, and how many sessions earlier days
-    started, come from one aggregate row per (player, day), over which the
-    only per-player window runs. A row's session number is then the sessions
-    of earlier days, plus the day's first-row start, plus the starts inside
-    the day up to the row.
+    starts a new part when the gap to the previous row exceeds the limit, and
+    the rows of each part are added up by collection at once. Whether a day's
+    first part goes on with the session of an earlier day, and how many sessions
+    earlier days started, come from one row per (player, day), over which
+    the only per-player window runs.
     """
     f = facts or Facts(src)
     gap_us = gap_minutes * 60 * 1_000_000
@@ -600,59 +639,46 @@ def earning_sessions(
     def gap_over(prev: str, cur: str) -> F.Column:
         return F.expr(f"timestampdiff(MICROSECOND, {prev}, {cur})") > gap_us
 
-    e = f.timed_earns.join(
-        f.trophy_info.select("trophy_id", "trophy_collection_id"), "trophy_id"
-    ).withColumn("day", F.to_date("earned_at"))
+    e = f.earns("trophy_collection_id").where(F.col("earned_at").isNotNull())
     chunk = Window.partitionBy("user_id", "day").orderBy("earned_at")
-    rows = (
-        e.withColumn("_prev", F.lag("earned_at").over(chunk))
-        .withColumn(
-            "_inner_start",
-            F.when(F.col("_prev").isNotNull() & gap_over("_prev", "earned_at"), 1).otherwise(0),
-        )
-        # A RANGE frame gives rows with equal times the same running count,
-        # so ties never split across sessions whatever order they were read in.
-        .withColumn(
-            "_inner",
-            F.sum("_inner_start").over(chunk.rangeBetween(Window.unboundedPreceding, Window.currentRow)),
-        )
-    )
-    # Both the day aggregates and the final grouping read the flagged rows:
-    # write them once rather than evaluating the upstream plan twice.
-    rows = stage(rows, "session-rows")
+    # A RANGE frame gives rows with equal times the same running count, so ties
+    # never split across sessions whatever order they were read in.
+    so_far = chunk.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    parts = (
+        e.withColumn("day", F.to_date("earned_at"))
+        .withColumn("_prev", F.lag("earned_at").over(chunk))
+        .withColumn("_starts", F.when(F.col("_prev").isNotNull() & gap_over("_prev", "earned_at"), 1).otherwise(0))
+        .withColumn("part", F.sum("_starts").over(so_far))
+        .groupBy("user_id", "day", "part", "trophy_collection_id")
+        .agg(F.min("earned_at").alias("first"), F.max("earned_at").alias("last"), F.count("*").alias("n"))
+    )
+    # The day rows and the final grouping both read the parts: write them once.
+    parts = stage(parts, "session-parts")
     per_user = Window.partitionBy("user_id").orderBy("day")
+    before = per_user.rowsBetween(Window.unboundedPreceding, -1)
     days = (
-        rows.groupBy("user_id", "day")
-        .agg(
-            F.min("earned_at").alias("_first"),
-            F.max("earned_at").alias("_last"),
-            F.max("_inner").alias("_n_inner"),
-        )
-        .withColumn("_prev_last", F.lag("_last").over(per_user))
-        .withColumn(
-            "_first_start",
-            F.when(F.col("_prev_last").isNull() | gap_over("_prev_last", "_first"), 1).otherwise(0),
-        )
-        .withColumn(
-            "_offset",
-            F.coalesce(
-                F.sum(F.col("_first_start") + F.col("_n_inner")).over(
-                    per_user.rowsBetween(Window.unboundedPreceding, -1)
-                ),
-                F.lit(0),
-            ),
+        parts.groupBy("user_id", "day")
+        .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.max("part").alias("n_parts"))
+        .withColumn("_prev", F.lag("last").over(per_user))
+        .withColumn("_starts", F.when(F.col("_prev").isNull() | gap_over("_prev", "first"), 1).otherwise(0))
+        .withColumn("_earlier", F.coalesce(F.sum(F.col("_starts") + F.col("n_parts")).over(before), F.lit(0)))
+        .select("user_id", "day", (F.col("_earlier") + F.col("_starts")).alias("offset"))
+    )
+    span = [F.min("first").alias("first"), F.max("last").alias("last"), F.sum("n").alias("n")]
+    return (
+        parts.join(days, ["user_id", "day"])
+        .groupBy("user_id", (F.col("offset") + F.col("part")).alias("session"), "trophy_collection_id")
+        .agg(*span)
+        .groupBy("user_id", "session")
+        .agg(*span, F.count("*").alias("n_collections"))
+        .select(
+            "user_id",
+            F.col("first").alias("session_start"),
+            F.col("last").alias("session_end"),
+            F.col("n").alias("n_earns"),
+            "n_collections",
         )
-        .select("user_id", "day", "_first_start", "_offset")
     )
-    sessions = rows.join(days, ["user_id", "day"]).withColumn(
-        "_sid", F.col("_offset") + F.col("_first_start") + F.col("_inner")
-    )
-    return sessions.groupBy("user_id", "_sid").agg(
-        F.min("earned_at").alias("session_start"),
-        F.max("earned_at").alias("session_end"),
-        F.count("*").alias("n_earns"),
-        F.count_distinct("trophy_collection_id").alias("n_collections"),
-    ).drop("_sid")
 
 
 EARNING_SESSIONS_SQL = f"""
@@ -694,19 +720,14 @@ def owned_collections_without_earns(src: Sources, facts: Facts | None = None) ->
     """Collections a player owns (through a played release) but has earned nothing in.
 
     Owned collections follow the owned-collection table; earned collections
-    come from the player-trophy table. A left anti-join on (player,
+    come with the player-trophy rows. A left anti-join on (player,
     collection) leaves the owned ones with no earn, e.g. for "start this
     game" prompts.
     """
     f = facts or Facts(src)
     owned = tables.user_trophy_collection_table(src, links=f.links, collections=f.collections)
-    earned = (
-        f.user_trophy.select("user_id", "trophy_id")
-        .distinct()
-        .join(f.trophy_info.select("trophy_id", "trophy_collection_id"), "trophy_id")
-        .select("user_id", "trophy_collection_id")
-    )
-    return owned.join(earned, ["user_id", "trophy_collection_id"], "left_anti")
+    earned = f.earns("trophy_collection_id").select("user_id", "trophy_collection_id")
+    return owned.join(earned.distinct(), ["user_id", "trophy_collection_id"], "left_anti")
 
 
 OWNED_COLLECTIONS_WITHOUT_EARNS_SQL = f"""

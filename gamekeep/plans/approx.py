@@ -1,9 +1,8 @@
 """Approximate and sampled views for cheap, frequent refreshes at full scale.
 
-Distinct counts use HyperLogLog++ sketches (``approx_count_distinct``),
-merged map-side like any partial aggregate, so no (group, player) pairs are
-ever shuffled for large groups. Groups whose estimate is small are recounted
-exactly, which is cheap (they are small) and makes small counts exact.
+Distinct counts use HyperLogLog sketches, merged map-side like any partial
+aggregate, so no (group, player) pairs are ever shuffled. A sketch keeps its
+first values one by one, which makes small counts exact in the same pass.
 Quantiles use Spark's ``percentile_approx`` sketch, which returns actual
 values of the group. Samples use a seeded hash as a random sort key and keep
 the k smallest per group; the top-k filter runs map-side first, so a game
@@ -15,79 +14,54 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gamekeep.functions.keys import stable_key
 from gamekeep.operators import crosswalks as xw
+from gamekeep.operators.joins import salted_join
 from gamekeep.plans import activity, tables
+from gamekeep.sinks.refresh import stage
 from gamekeep.sources.tables import Sources
 
 
-def _null_safe(left: DataFrame, right: DataFrame, cols: list[str]):
-    cond = None
-    for c in cols:
-        e = left[c].eqNullSafe(right[c])
-        cond = e if cond is None else cond & e
-    return cond
-
-
-def approx_distinct_by(
-    df: DataFrame,
-    group_cols: list[str],
-    value_col: str,
-    out_col: str,
-    rsd: float = 0.01,
-    exact_below: int = 1000,
-) -> DataFrame:
-    """Estimated distinct ``value_col`` per group (null group keys allowed).
-
-    Groups estimated under ``exact_below`` are recounted exactly; the rest
-    keep the sketch estimate (relative standard error ``rsd``).
-    """
-    est = df.groupBy(*group_cols).agg(F.approx_count_distinct(value_col, rsd).alias("_est"))
-    small = est.where(F.col("_est") < exact_below).select(*group_cols)
-    exact = (
-        df.join(small, _null_safe(df, small, group_cols), "left_semi")
-        .groupBy(*group_cols)
-        .agg(F.count_distinct(value_col).alias("_exact"))
-    )
-    ex = exact.select(*[F.col(c).alias(f"_x_{c}") for c in group_cols], "_exact")
-    cond = None
-    for c in group_cols:
-        e = est[c].eqNullSafe(ex[f"_x_{c}"])
-        cond = e if cond is None else cond & e
-    return est.join(ex, cond, "left").select(
-        *group_cols, F.coalesce(F.col("_exact"), F.col("_est")).cast("double").alias(out_col)
-    )
+# Base-2 logarithm of a sketch's slots: standard error below 1%, and small groups are counted exactly.
+SKETCH_SIZE = 14
 
 
 def approx_players_per_game(src: Sources) -> DataFrame:
     """Estimated distinct players per game, from the keyed plays in one pass."""
     plays = xw.known_users(src, src.user_played_title.select("user_id", "title_id"))
-    keyed = plays.join(xw.title_games(src), "title_id").select(
-        F.col("game_uuid").alias("game_id"), stable_key(F.col("user_id")).alias("user_id")
+    return (
+        salted_join(plays, xw.title_games(src), "title_id")
+        .groupBy(F.col("game_uuid").alias("game_id"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", SKETCH_SIZE)).cast("double").alias("players_estimate"))
     )
-    return approx_distinct_by(keyed, ["game_id"], "user_id", "players_estimate")
 
 
 def approx_trophy_rarity(src: Sources) -> DataFrame:
-    """Estimated rarity per trophy: estimated earners over estimated collection players."""
-    f = activity.Facts(src)
-    info = f.trophy_info.select("trophy_id", "trophy_collection_id")
-    earns = xw.known_users(src, src.user_earned_trophy.select("user_id", "trophy_id"))
-    keyed = earns.join(f.trophies.select("trophy_id", "trophy_uuid", "trophy_collection_uuid"), "trophy_id").select(
-        F.col("user_id"),
+    """Estimated rarity per trophy: estimated earners over estimated collection players.
+
+    The earns are read once, for one sketch per trophy; a collection's players
+    are the union of its trophies' sketches.
+    """
+    trophies = stage(xw.trophy_crosswalk(src), "rarity-trophies")
+    keys = trophies.select(
+        F.col("trophy_id").alias("source_id"),
         F.col("trophy_uuid").alias("trophy_id"),
         F.col("trophy_collection_uuid").alias("trophy_collection_id"),
     )
-    earners = approx_distinct_by(keyed, ["trophy_id"], "user_id", "earners")
-    players = approx_distinct_by(keyed, ["trophy_collection_id"], "user_id", "players")
-    out = info.join(earners, "trophy_id", "left").join(players, "trophy_collection_id", "left")
-    e = F.coalesce("earners", F.lit(0.0))
-    p = F.coalesce("players", F.lit(0.0))
-    return out.select(
-        "trophy_id",
-        "trophy_collection_id",
-        F.when(p > 0, F.least(e / p, F.lit(1.0))).alias("rarity_estimate"),
+    raw = src.user_earned_trophy.select("user_id", F.col("trophy_id").alias("source_id"))
+    group = ["trophy_id", "trophy_collection_id"]
+    sketches = stage(
+        salted_join(xw.known_users(src, raw), keys, "source_id")
+        .groupBy(*group)
+        .agg(F.hll_sketch_agg("user_id", SKETCH_SIZE).alias("sketch")),
+        "rarity-sketches",
+    )
+    earners = sketches.select(*group, F.hll_sketch_estimate("sketch").alias("earners"))
+    players = sketches.groupBy("trophy_collection_id").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("players")
     )
+    out = keys.select(*group).distinct().join(earners, group, "left").join(players, "trophy_collection_id", "left")
+    rarity = F.least(F.coalesce("earners", F.lit(0)) / F.col("players"), F.lit(1.0))
+    return out.select(*group, F.when(F.col("players") > 0, rarity).alias("rarity_estimate"))
 
 
 def approx_time_to_platinum_quantiles(src: Sources, accuracy: int = 10000) -> DataFrame:

@@ -16,7 +16,7 @@ from gamekeep.functions.keys import slug
 from gamekeep.functions.sqltext import GAME_CROSSWALK_CTE, USER_TROPHY_CTE, key_sql, slug_sql
 from gamekeep.operators import crosswalks as xw
 from gamekeep.operators.merge import pick_by_smallest, sorted_distinct_text
-from gamekeep.plans import tables
+from gamekeep.plans import activity, tables
 from gamekeep.sources.tables import Sources
 
 
@@ -148,9 +148,8 @@ def game_catalog_stats(src: Sources) -> DataFrame:
     trophy every player earns costs one partial count per map task.
     """
     games = tables.game_table(src).select(F.col("id").alias("game_id"), "title")
-    links = xw.game_crosswalk(src)
-    colls = xw.collection_crosswalk(src, links)
-    trophies = xw.trophy_crosswalk(src, colls)
+    facts = activity.Facts(src)
+    links, colls, trophies = facts.links, facts.collections, facts.trophies
     coll_game = colls.select(
         F.col("trophy_collection_uuid").alias("trophy_collection_id"), F.col("game_uuid").alias("game_id")
     )
@@ -168,12 +167,7 @@ def game_catalog_stats(src: Sources) -> DataFrame:
     n_players = tables.user_game_table(src, links=links).groupBy("game_id").agg(
         F.count_distinct("user_id").alias("n_players")
     )
-    n_earns = (
-        tables.user_trophy_table(src, trophies=trophies)
-        .join(trophy_game, "trophy_id")
-        .groupBy("game_id")
-        .agg(F.count("*").alias("n_earns"))
-    )
+    n_earns = facts.earns("game_id").groupBy("game_id").agg(F.count("*").alias("n_earns"))
     out = games
     for part in (n_titles, n_colls, n_trophies, n_players, n_earns):
         p = part.withColumnRenamed("game_id", "_g")

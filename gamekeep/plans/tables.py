@@ -22,7 +22,7 @@ from gamekeep.functions.sqltext import (
     key_sql,
 )
 from gamekeep.operators import crosswalks as xw
-from gamekeep.operators.joins import lookup_join
+from gamekeep.operators.joins import salted_join
 from gamekeep.operators.merge import pick_by_smallest, sorted_distinct_text
 from gamekeep.sources.tables import Sources
 
@@ -129,7 +129,7 @@ def user_game_table(
     p = (plays if plays is not None else src.user_played_title).select(
         "user_id", "title_id", "last_played_at"
     )
-    keyed = lookup_join(xw.known_users(src, p), xw.title_games(src, links), "title_id")
+    keyed = salted_join(xw.known_users(src, p), xw.title_games(src, links), "title_id")
     return keyed.groupBy(
         stable_key(F.col("user_id")).alias("user_id"), F.col("game_uuid").alias("game_id")
     ).agg(F.max("last_played_at").alias("last_played_at"))
@@ -173,7 +173,7 @@ def user_trophy_collection_table(
             "title_id", F.col("trophy_collection_uuid").alias("trophy_collection_id")
         )
     return (
-        lookup_join(plays, grants, "title_id")
+        salted_join(plays, grants, "title_id")
         .select(stable_key(F.col("user_id")).alias("user_id"), "trophy_collection_id")
         .distinct()
     )
@@ -211,7 +211,7 @@ def user_trophy_table(
         "trophy_id", "trophy_uuid"
     )
     return (
-        lookup_join(xw.known_users(src, e), keys, "trophy_id")
+        salted_join(xw.known_users(src, e), keys, "trophy_id")
         .select(
             stable_key(F.col("user_id")).alias("user_id"),
             F.col("trophy_uuid").alias("trophy_id"),

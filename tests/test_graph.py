@@ -96,6 +96,6 @@ def test_fuzzy_slug_pairs_match_brute_force(spark, src_cache, folder):
 def test_coplay_pairs_same_when_every_player_is_split_into_chunks(spark, src_cache, folder):
     src = src_cache(folder)
     facts = activity.Facts(src)
-    plain = sorted(map(repr, activity.game_coplay_pairs(src, 2, facts, heavy_games=10**9).collect()))
-    chunked = sorted(map(repr, activity.game_coplay_pairs(src, 2, facts, heavy_games=0, chunks=3).collect()))
+    plain = sorted(map(repr, activity.game_coplay_pairs(src, 2, facts, chunks=1).collect()))
+    chunked = sorted(map(repr, activity.game_coplay_pairs(src, 2, facts, chunks=3).collect()))
     assert plain == chunked
