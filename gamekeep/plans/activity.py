@@ -788,3 +788,39 @@ SELECT game_id, count(*) AS n_trophies,
        count(*) FILTER (WHERE is_hidden) AS n_hidden
 FROM info GROUP BY game_id
 """
+
+
+def player_retention_cohorts(src: Sources, facts: Facts | None = None) -> DataFrame:
+    """Per starting month and months since: players of the cohort who earned, and their share.
+
+    A player's cohort is the month of the first earn. Earns collapse to (player,
+    month) before the window over each player's months. A cohort's size is its
+    row for month 0, in which every one of its players earned.
+    """
+    f = facts or Facts(src)
+    months = f.timed_earns.select("user_id", F.trunc("earned_at", "month").alias("month")).distinct()
+    cohort = F.min("month").over(Window.partitionBy("user_id"))
+    since = F.months_between("month", "cohort_month").cast("int")
+    counts = (
+        months.withColumn("cohort_month", cohort)
+        .groupBy("cohort_month", since.alias("months_since"))
+        .agg(F.count("*").alias("n_players"))
+    )
+    size = F.max(F.when(F.col("months_since") == 0, F.col("n_players"))).over(Window.partitionBy("cohort_month"))
+    return counts.withColumn("cohort_players", size).withColumn(
+        "retention", F.col("n_players") / F.col("cohort_players")
+    )
+
+
+PLAYER_RETENTION_COHORTS_SQL = f"""
+WITH {USER_TROPHY_CTE},
+m AS (SELECT DISTINCT user_id, CAST(date_trunc('month', earned_at) AS DATE) AS month
+      FROM user_trophy WHERE earned_at IS NOT NULL),
+c AS (SELECT user_id, min(month) AS cohort_month FROM m GROUP BY user_id),
+s AS (SELECT cohort_month, count(*) AS cohort_players FROM c GROUP BY cohort_month)
+SELECT c.cohort_month, CAST(date_diff('month', c.cohort_month, m.month) AS INTEGER) AS months_since,
+       count(*) AS n_players, any_value(s.cohort_players) AS cohort_players,
+       count(*) / any_value(s.cohort_players) AS retention
+FROM m JOIN c ON c.user_id = m.user_id JOIN s ON s.cohort_month = c.cohort_month
+GROUP BY 1, 2
+"""

@@ -346,3 +346,7 @@ def owned_collections_without_earns(spark: SparkSession, folder: str) -> DataFra
 
 def game_grade_mix(spark: SparkSession, folder: str) -> DataFrame:
     return activity.game_grade_mix(_src(spark, folder))
+
+
+def player_retention_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.player_retention_cohorts(_src(spark, folder))

@@ -39,6 +39,7 @@ CASES = [
     (runs.cumulative_trophies_by_month, A.CUMULATIVE_TROPHIES_BY_MONTH_SQL),
     (runs.owned_collections_without_earns, A.OWNED_COLLECTIONS_WITHOUT_EARNS_SQL),
     (runs.game_grade_mix, A.GAME_GRADE_MIX_SQL),
+    (runs.player_retention_cohorts, A.PLAYER_RETENTION_COHORTS_SQL),
 ]
 
 
