@@ -22,6 +22,7 @@ from gamekeep.plans import (
     graph,
     increments,
     models,
+    platinums,
     quality,
     refresh,
     tables,
@@ -350,3 +351,11 @@ def game_grade_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def player_retention_cohorts(spark: SparkSession, folder: str) -> DataFrame:
     return activity.player_retention_cohorts(_src(spark, folder))
+
+
+def impossible_platinums(spark: SparkSession, folder: str) -> DataFrame:
+    return platinums.impossible_platinums(_src(spark, folder))
+
+
+def platinum_roadmap(spark: SparkSession, folder: str) -> DataFrame:
+    return platinums.platinum_roadmap(_src(spark, folder))

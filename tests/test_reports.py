@@ -4,6 +4,7 @@ from gamekeep import runs
 from gamekeep.operators import crosswalks
 from gamekeep.plans import activity as A
 from gamekeep.plans import catalog as C
+from gamekeep.plans import platinums as P
 from gamekeep.plans import quality as Q
 
 from table_checks import assert_same_rows, duck
@@ -40,6 +41,8 @@ CASES = [
     (runs.owned_collections_without_earns, A.OWNED_COLLECTIONS_WITHOUT_EARNS_SQL),
     (runs.game_grade_mix, A.GAME_GRADE_MIX_SQL),
     (runs.player_retention_cohorts, A.PLAYER_RETENTION_COHORTS_SQL),
+    (runs.impossible_platinums, P.IMPOSSIBLE_PLATINUMS_SQL),
+    (runs.platinum_roadmap, P.PLATINUM_ROADMAP_SQL),
 ]
 
 
