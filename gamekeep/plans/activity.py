@@ -620,10 +620,10 @@ SELECT user_id, CAST(position AS INTEGER) AS position, trophy_id, rarity FROM r
 """
 
 
-def earning_sessions(
-    src: Sources, gap_minutes: int = 30, facts: Facts | None = None
-) -> DataFrame:
-    """Split each player's earns into sessions broken by gaps over ``gap_minutes``.
+def session_collections(src: Sources, gap_minutes: int = 30, facts: Facts | None = None) -> DataFrame:
+    """Each player's earning sessions by collection: user_id, session, first, last and n earns.
+
+    A gap of more than ``gap_minutes`` between earns starts a new session.
 
     Rows are ordered only within (player, day) chunks, so even a player with
     a huge share of all earns is sorted by many tasks. Within a day, a row
@@ -669,8 +669,22 @@ def earning_sessions(
         parts.join(days, ["user_id", "day"])
         .groupBy("user_id", (F.col("offset") + F.col("part")).alias("session"), "trophy_collection_id")
         .agg(*span)
+    )
+
+
+def earning_sessions(
+    src: Sources, gap_minutes: int = 30, facts: Facts | None = None
+) -> DataFrame:
+    """Each player's earns in sessions broken by gaps over ``gap_minutes``: span, earns, collections."""
+    return (
+        session_collections(src, gap_minutes, facts)
         .groupBy("user_id", "session")
-        .agg(*span, F.count("*").alias("n_collections"))
+        .agg(
+            F.min("first").alias("first"),
+            F.max("last").alias("last"),
+            F.sum("n").alias("n"),
+            F.count("*").alias("n_collections"),
+        )
         .select(
             "user_id",
             F.col("first").alias("session_start"),
@@ -696,6 +710,55 @@ FROM s GROUP BY user_id, sid
 """
 
 
+def session_platform_mix(src: Sources, gap_minutes: int = 30, facts: Facts | None = None) -> DataFrame:
+    """Platforms touched in each earning session, and whether the player must have switched.
+
+    cross_platform is true when no single platform carries every collection of the
+    session that has any platform. Collections collapse to distinct platform lists
+    before they are gathered, so a session's row stays small.
+    """
+    f = facts or Facts(src)
+    pieces = F.transform(F.split("platform", ","), lambda p: F.trim(p))
+    pieces = F.array_distinct(F.filter(pieces, lambda p: p != ""))
+    platforms = f.collections.select(
+        F.col("trophy_collection_uuid").alias("trophy_collection_id"),
+        F.array_sort(F.coalesce(pieces, F.array().cast("array<string>"))).alias("set_platforms"),
+    ).distinct()
+    sessions = salted_join(session_collections(src, gap_minutes, f), platforms, "trophy_collection_id")
+    known = sessions.groupBy("user_id", "session").agg(
+        F.min("first").alias("session_start"),
+        F.collect_set(F.when(F.size("set_platforms") > 0, F.col("set_platforms"))).alias("sets"),
+    )
+    touched = F.array_sort(F.array_distinct(F.flatten("sets")))
+    everywhere = F.exists("platforms", lambda p: F.forall("sets", lambda s: F.array_contains(s, p)))
+    return known.withColumn("platforms", touched).select(
+        "user_id", "session_start", "platforms", ((F.size("sets") > 0) & ~everywhere).alias("cross_platform")
+    )
+
+
+SESSION_PLATFORM_MIX_SQL = f"""
+WITH {USER_TROPHY_CTE},
+info AS (SELECT DISTINCT x.trophy_uuid AS trophy_id, c.trophy_set_id
+         FROM trophy_xw x JOIN coll_xw c ON c.trophy_collection_uuid = x.trophy_collection_uuid),
+e AS (SELECT u.user_id, u.earned_at, i.trophy_set_id,
+             lag(u.earned_at) OVER (PARTITION BY u.user_id ORDER BY u.earned_at) AS prev
+      FROM user_trophy u JOIN info i ON i.trophy_id = u.trophy_id WHERE u.earned_at IS NOT NULL),
+s AS (SELECT *, sum(CASE WHEN prev IS NULL OR earned_at - prev > INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
+             OVER (PARTITION BY user_id ORDER BY earned_at RANGE UNBOUNDED PRECEDING) AS sid FROM e),
+starts AS (SELECT user_id, sid, min(earned_at) AS session_start FROM s GROUP BY 1, 2),
+pieces AS (SELECT DISTINCT id AS trophy_set_id, trim(p, ' ') AS platform
+           FROM (SELECT id, unnest(string_split(platform, ',')) AS p FROM raw_trophy_set)
+           WHERE trim(p, ' ') <> ''),
+touched AS (SELECT DISTINCT s.user_id, s.sid, p.trophy_set_id, p.platform FROM s JOIN pieces p USING (trophy_set_id)),
+sets AS (SELECT user_id, sid, count(DISTINCT trophy_set_id) AS n_sets FROM touched GROUP BY 1, 2),
+per AS (SELECT user_id, sid, platform, count(*) AS n FROM touched GROUP BY 1, 2, 3),
+mix AS (SELECT user_id, sid, list(platform ORDER BY platform) AS platforms, max(n) AS most FROM per GROUP BY 1, 2)
+SELECT t.user_id, t.session_start, coalesce(m.platforms, CAST([] AS VARCHAR[])) AS platforms,
+       coalesce(m.most < n.n_sets, false) AS cross_platform
+FROM starts t LEFT JOIN mix m USING (user_id, sid) LEFT JOIN sets n USING (user_id, sid)
+"""
+
+
 def cumulative_trophies_by_month(src: Sources, facts: Facts | None = None) -> DataFrame:
     """Per (player, month): earns that month and the running total up to it."""
     f = facts or Facts(src)

@@ -359,3 +359,7 @@ def impossible_platinums(spark: SparkSession, folder: str) -> DataFrame:
 
 def platinum_roadmap(spark: SparkSession, folder: str) -> DataFrame:
     return platinums.platinum_roadmap(_src(spark, folder))
+
+
+def session_platform_mix(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.session_platform_mix(_src(spark, folder))

@@ -43,6 +43,7 @@ CASES = [
     (runs.player_retention_cohorts, A.PLAYER_RETENTION_COHORTS_SQL),
     (runs.impossible_platinums, P.IMPOSSIBLE_PLATINUMS_SQL),
     (runs.platinum_roadmap, P.PLATINUM_ROADMAP_SQL),
+    (runs.session_platform_mix, A.SESSION_PLATFORM_MIX_SQL),
 ]
 
 
