@@ -249,7 +249,8 @@ def link_embeddings(
     other = packed.select(
         F.col("cell").alias("other"), F.col("tile").alias("other_tile"), F.col("data").alias("other_data")
     )
-    once = (F.col("cell") < F.col("other")) | (F.col("tile") <= F.col("other_tile"))
+    # Each pair of cells is listed once, in either order; only a cell's own tiles would meet twice.
+    once = (F.col("cell") != F.col("other")) | (F.col("tile") <= F.col("other_tile"))
     pairs = pairs.join(packed, "cell").join(other, "other").where(once)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

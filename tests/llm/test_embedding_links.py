@@ -52,6 +52,17 @@ def test_table_matches_all_pairs(spark, monkeypatch, tile):
     assert all(found[k].n_links == 0 and found[k].kept for k in range(len(vectors), len(rows)))
 
 
+def test_links_between_cells_of_several_tiles(spark, monkeypatch):
+    monkeypatch.setattr(embedding_links, "TILE_ROWS", 20)
+    # As few cells as this hold several tiles each, and all of them are close to one another.
+    monkeypatch.setattr(embedding_links, "MOST_CELLS", 6)
+    draw = np.random.default_rng(8)
+    vectors = np.array([1.0, 0, 0, 0]) + draw.normal(0, 0.3, (600, 4))
+    table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {r.vec_id: r.n_links for r in link_embeddings(table).collect()}
+    assert [found[k] for k in range(len(vectors))] == brute(vectors, 0.9)[0].tolist()
+
+
 def test_repeated_ids_and_empty_table(spark):
     rows = [(7, [1.0, 0.0]), (7, [1.0, 0.0]), (None, [1.0, 0.01]), (9, [1.0]), (None, [0.0, 1.0])]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
