@@ -29,6 +29,8 @@ LEAST_SHARED = 16
 SIMILAR, OF = 75, 100
 # Sets and shingles that one side of a block holds, about.
 BLOCK_SETS, BLOCK_SHINGLES = 1024, 1 << 18
+# Sets with more look-alikes than this in a table are compared as clusters, not pair by pair.
+MOST_PAIRS = 8
 
 _SEEDS = mix(np.arange(1, 2 * MINIMA + 1, dtype=np.uint64))
 _FLIPS, _FACTORS = _SEEDS[:MINIMA, None], _SEEDS[MINIMA:, None] | np.uint64(1)
@@ -139,9 +141,10 @@ def link_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
 
     Equal sets are merged first. Each set is then compared with the leader of a
     table that it shares most with, which joins most copies without forming
-    their pairs. Where such a cluster of candidates is still apart, the sets
-    outside its largest group are compared with all of the cluster, block by
-    block, so no link between groups is left out.
+    their pairs. Where a table is still apart, the minima of all sets outside
+    its largest group are compared with those of the whole table, whatever its
+    leader is like. Look-alikes are then compared in full: pair by pair where
+    they are few, else block by block within clusters of them.
     """
     id_type = docs.schema[doc_id].dataType.simpleString()
     rows = docs.select(F.col(doc_id).alias("id"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
@@ -166,8 +169,11 @@ def link_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     best = F.max(F.struct("shared", "leader"))["leader"]
     nearest = led.groupBy(F.col("node").alias("b")).agg(best.alias("a"))
     links = stage(_linked(nearest, texts), "linked")
-    clusters = components(led.select(F.col("leader").alias("a"), F.col("node").alias("b")))
-    links = links.unionByName(_linked_in_blocks(sets, texts, clusters, components(links)))
+    joined = components(links)
+    alike = stage(_alike(tables, sets, joined), "alike")
+    links = links.unionByName(_linked(alike.where("not crowded").select("a", "b").distinct(), texts))
+    clusters = components(alike.where("crowded"))
+    links = links.unionByName(_linked_in_blocks(sets, texts, clusters, joined))
     return _groups(sketches, components(links))
 
 
@@ -182,29 +188,96 @@ def _led(tables: DataFrame, traits: DataFrame) -> DataFrame:
     return led.where(F.col("shared") >= LEAST_SHARED)
 
 
+def _alike(tables: DataFrame, sets: DataFrame, joined: DataFrame) -> DataFrame:
+    """Pairs (a, b) of sets that share a table, look similar and are not joined yet.
+
+    Where ``crowded``, the pairs only connect what looks similar, so that their
+    number grows with the sets and not with their pairs.
+    """
+    placed = tables.withColumnRenamed("key", "cluster").join(joined, "node", "left")
+    placed = placed.select("cluster", "node", F.coalesce("root", "node").alias("root"), F.lit(0).alias("n_shingles"))
+    apart = placed.groupBy("cluster").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    rows = stage(_blocks(stage(placed.join(apart.select("cluster"), "cluster"), "apart")), "blocks")
+    # Most tables are small, so many are handed over at once.
+    bunches = rows.count() // BLOCK_SETS + 1
+    rows = rows.select("node", "left", F.xxhash64("root").alias("root"), F.xxhash64("cluster", "x", "y").alias("block"))
+    rows = rows.join(sets.select("node", "n_shingles", "minima"), "node")
+    rows = rows.withColumn("bunch", F.pmod(F.xxhash64("block"), F.lit(bunches)))
+    return rows.groupBy("bunch").applyInArrow(_meet, "a binary, b binary, crowded boolean")
+
+
+def _meet(bunch: pa.Table) -> pa.Table:
+    """Compare the minima of every left set with those of every right one of its block."""
+    block, is_left, root, size = (bunch[c].to_numpy() for c in ("block", "left", "root", "n_shingles"))
+    minima = np.concatenate([c.flatten().to_numpy() for c in bunch["minima"].chunks]).reshape(-1, MINIMA)
+    order = np.argsort(block, kind="stable")
+    few, many = [np.zeros((2, 0), int)], [np.zeros((2, 0), int)]
+    for rows in np.split(order, np.flatnonzero(np.diff(block[order])) + 1):
+        left, right = rows[is_left[rows]], rows[~is_left[rows]]
+        for first in range(0, len(left), 64):
+            some = left[first : first + 64]
+            shared = np.count_nonzero(minima[some][:, None] == minima[right][None], axis=2)
+            low, high = np.minimum.outer(size[some], size[right]), np.maximum.outer(size[some], size[right])
+            alike = (shared >= LEAST_SHARED) & (OF * low >= SIMILAR * high) & (root[some][:, None] != root[right])
+            crowded = alike.sum(axis=1) > MOST_PAIRS
+            for found, chosen in ((few, ~crowded), (many, crowded)):
+                i, j = np.nonzero(alike & chosen[:, None])
+                found.append(np.stack([some[i], right[j]]))
+    heads = smallest_linked(len(block), *np.concatenate(many, axis=1))
+    tails = np.flatnonzero(heads != np.arange(len(heads)))
+    a, b = np.concatenate([*few, np.stack([heads[tails], tails])], axis=1)
+    nodes = bunch["node"].to_pylist()
+    pairs = [sorted((nodes[i], nodes[j])) for i, j in zip(a, b)]
+    return pa.table(
+        {
+            "a": pa.array([p[0] for p in pairs], pa.binary()),
+            "b": pa.array([p[1] for p in pairs], pa.binary()),
+            "crowded": pa.array(np.arange(len(a)) >= len(a) - len(tails)),
+        }
+    )
+
+
+def _blocks(placed: DataFrame) -> DataFrame:
+    """Blocks (cluster, x, y) in which all sets that are still apart within a cluster meet.
+
+    Each block takes, as its left side, a part of the sets that lie outside the
+    cluster's largest group, and a part of all its sets as its right side. Both
+    are of bounded size.
+    """
+    groups = placed.groupBy("cluster", "root").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("size"))
+    groups = groups.groupBy("cluster").agg(
+        F.max(F.struct("n", "size", "root")).alias("main"),
+        F.count("*").alias("groups"),
+        F.sum("n").alias("n"),
+        F.sum("size").alias("size"),
+    )
+
+    def parts(n: Column, size: Column) -> Column:
+        return F.ceil(F.greatest(n / BLOCK_SETS, size / BLOCK_SHINGLES)).cast("int")
+
+    groups = groups.where("groups > 1").select(
+        "cluster",
+        F.col("main.root").alias("main"),
+        parts(F.col("n") - F.col("main.n"), F.col("size") - F.col("main.size")).alias("xs"),
+        parts(F.col("n"), F.col("size")).alias("ys"),
+    )
+    apart = placed.join(groups, "cluster")
+    x, y = (F.pmod(F.xxhash64("node"), c).cast("int") for c in ("xs", "ys"))
+    all_x, all_y = (F.explode(F.sequence(F.lit(0), F.col(c) - 1)) for c in ("xs", "ys"))
+    left = apart.where("root <> main").select("cluster", "node", "root", x.alias("x"), all_y.alias("y"), F.lit(True).alias("left"))
+    right = apart.select("cluster", "node", "root", all_x.alias("x"), y.alias("y"), F.lit(False).alias("left"))
+    return left.unionByName(right)
+
+
 def _linked_in_blocks(sets: DataFrame, texts: DataFrame, clusters: DataFrame, joined: DataFrame) -> DataFrame:
     """Links (a, b) that join what is still apart within clusters of candidates.
 
-    A cluster is cut into parts of bounded size. Each block takes the sets of
-    one part that lie outside the cluster's largest group, and all sets of
-    another; it returns one link for each set it joins to others.
+    Each block returns one link for each set it joins to others.
     """
     heads = clusters.select("root").distinct().select(F.col("root").alias("node"), "root")
     placed = clusters.unionByName(heads).withColumnRenamed("root", "cluster").join(sets.select("node", "n_shingles"), "node")
     placed = placed.join(joined, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    placed = stage(placed, "placed")
-    groups = placed.groupBy("cluster", "root").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("size"))
-    groups = groups.groupBy("cluster").agg(
-        F.max(F.struct("n", "root"))["root"].alias("main"),
-        F.count("*").alias("groups"),
-        F.ceil(F.greatest(F.sum("n") / BLOCK_SETS, F.sum("size") / BLOCK_SHINGLES)).cast("int").alias("parts"),
-    )
-    apart = placed.join(groups.where("groups > 1"), "cluster")
-    apart = apart.withColumn("part", F.pmod(F.xxhash64("node"), "parts").cast("int"))
-    others = F.sequence(F.lit(0), F.col("parts") - 1)
-    left = apart.where("root <> main").select("cluster", "node", F.col("part").alias("x"), F.explode(others).alias("y"))
-    right = apart.select("cluster", "node", F.explode(others).alias("x"), F.col("part").alias("y"))
-    rows = left.withColumn("left", F.lit(True)).unionByName(right.withColumn("left", F.lit(False)))
+    rows = _blocks(stage(placed, "placed")).drop("root")
     return rows.join(texts, "node").groupBy("cluster", "x", "y").applyInArrow(_link_block, "a binary, b binary")
 
 

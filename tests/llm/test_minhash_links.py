@@ -1,6 +1,10 @@
 import random
 import re
 
+import pytest
+from pyspark.sql import functions as F
+
+from gamekeep.llm import minhash_links
 from gamekeep.llm.components import components
 from gamekeep.llm.minhash_links import drop_near_duplicates, link_near_duplicates
 
@@ -59,6 +63,16 @@ def test_groups_match_all_pairs(spark):
     assert all(r.kept == (r.doc_id == r.component_id) for r in groups)
 
 
+@pytest.mark.parametrize("block", [1024, 50])
+def test_copies_meet_in_tables_led_by_strangers(spark, monkeypatch, block):
+    monkeypatch.setattr(minhash_links, "BLOCK_SETS", block)
+    # All sets share one table, so nearly all of them are unlike its leader.
+    monkeypatch.setattr(minhash_links, "_tables", lambda sets: sets.select(F.lit(1).cast("long").alias("key"), "node"))
+    rows = corpus()
+    groups = link_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((str(r.doc_id), r.n_shingles, str(r.component_id)) for r in groups) == expected(rows)
+
+
 def test_one_document_of_each_group_stays(spark):
     rows = corpus()
     docs = spark.createDataFrame([(*r, "a") for r in rows], "doc_id long, text string, copy string")
