@@ -35,6 +35,7 @@ _DIGEST = re.compile(
 )
 # Words of one case or capitalised, joined by marks or capitals, with a number after each at most.
 _IDENTIFIER = re.compile(r"[+/_=-]*+(?:(?:[A-Z]?[a-z]{3,}+|[A-Z]{3,}+)[0-9]{0,4}+[+/_=-]*+)++")
+_WORD = re.compile(r"[A-Z]?[a-z]{1,100}|[A-Z]{1,100}")
 
 KINDS = ("assign", "access", "hex", "random")
 
@@ -55,6 +56,14 @@ def vocabulary(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
+def _is_identifier(run: str, encoding: tiktoken.Encoding, chars_per_token: float) -> bool:
+    """Whether a run has the form of an identifier and its words tokenize as ordinary ones do."""
+    if not _IDENTIFIER.fullmatch(run):
+        return False
+    words = _WORD.findall(run)
+    return sum(map(len, words)) >= chars_per_token * sum(len(encoding.encode_ordinary(w)) for w in words)
+
+
 def find_secrets(text: str, encoding: tiktoken.Encoding, chars_per_token: float) -> list[Span]:
     """All spans of one text, by start and kind."""
     spans = [Span(m.start(), 0, m.end()) for m in _ASSIGN.finditer(text) if len(m[2]) >= 12]
@@ -65,7 +74,7 @@ def find_secrets(text: str, encoding: tiktoken.Encoding, chars_per_token: float)
         run = m[0]
         while passed < len(known) and known[passed].start < m.end():
             reach, passed = max(reach, known[passed].end), passed + 1
-        if reach > m.start() or _DIGEST.fullmatch(run) or _IDENTIFIER.fullmatch(run):
+        if reach > m.start() or _DIGEST.fullmatch(run) or _is_identifier(run, encoding, chars_per_token):
             continue
         if len(run) < chars_per_token * len(encoding.encode_ordinary(run)):
             spans.append(Span(m.start(), 3, m.end()))
