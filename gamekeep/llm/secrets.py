@@ -35,6 +35,7 @@ _DIGEST = re.compile(
 )
 # Words of one case or capitalised, joined by marks or capitals, with a number after each at most.
 _IDENTIFIER = re.compile(r"[+/_=-]*+(?:(?:[A-Z]?[a-z]{3,}+|[A-Z]{3,}+)[0-9]{0,4}+[+/_=-]*+)++")
+_PART = re.compile(r"[A-Za-z0-9+]+")
 _WORD = re.compile(r"[A-Z]?[a-z]{1,100}|[A-Z]{1,100}")
 
 KINDS = ("assign", "access", "hex", "random")
@@ -64,6 +65,35 @@ def _is_identifier(run: str, encoding: tiktoken.Encoding, chars_per_token: float
     return sum(map(len, words)) >= chars_per_token * sum(len(encoding.encode_ordinary(w)) for w in words)
 
 
+def _is_random(run: str, encoding: tiktoken.Encoding, chars_per_token: float) -> bool:
+    if len(run) < 20 or _DIGEST.fullmatch(run) or _is_identifier(run, encoding, chars_per_token):
+        return False
+    return len(run) < chars_per_token * len(encoding.encode_ordinary(run))
+
+
+def _random_parts(run: str, encoding: tiktoken.Encoding, chars_per_token: float) -> list[tuple[int, int]]:
+    """The whole run if it is random, else what is random between its words and numbers.
+
+    A key may hold marks itself, so neighbouring parts are tested together, then each alone.
+    """
+    if _is_random(run, encoding, chars_per_token):
+        return [(0, len(run))]
+    stretches: list[list[tuple[int, int]]] = [[]]
+    for m in _PART.finditer(run):
+        if len(m[0]) < 4 or m[0].isdigit() or _is_identifier(m[0], encoding, chars_per_token):
+            stretches.append([])
+        else:
+            stretches[-1].append(m.span())
+    found = []
+    for parts in filter(None, stretches):
+        whole = (parts[0][0], parts[-1][1])
+        if _is_random(run[slice(*whole)], encoding, chars_per_token):
+            found.append(whole)
+        elif len(parts) > 1:
+            found += [p for p in parts if _is_random(run[slice(*p)], encoding, chars_per_token)]
+    return found
+
+
 def find_secrets(text: str, encoding: tiktoken.Encoding, chars_per_token: float) -> list[Span]:
     """All spans of one text, by start and kind."""
     spans = [Span(m.start(), 0, m.end()) for m in _ASSIGN.finditer(text) if len(m[2]) >= 12]
@@ -71,13 +101,11 @@ def find_secrets(text: str, encoding: tiktoken.Encoding, chars_per_token: float)
     spans += [Span(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
     known, passed, reach = sorted(spans), 0, 0
     for m in _RUN.finditer(text):
-        run = m[0]
         while passed < len(known) and known[passed].start < m.end():
             reach, passed = max(reach, known[passed].end), passed + 1
-        if reach > m.start() or _DIGEST.fullmatch(run) or _is_identifier(run, encoding, chars_per_token):
-            continue
-        if len(run) < chars_per_token * len(encoding.encode_ordinary(run)):
-            spans.append(Span(m.start(), 3, m.end()))
+        if reach <= m.start():
+            parts = _random_parts(m[0], encoding, chars_per_token)
+            spans += [Span(m.start() + start, 3, m.start() + end) for start, end in parts]
     return sorted(spans)
 
 
@@ -93,7 +121,8 @@ def scan_secrets(
     - access: ``AKIA`` keys of 18 characters or more,
     - hex: 16 or more hexadecimal digits,
     - random: 20 or more characters with few characters per token that overlap
-      none of the above and are neither a known form of digest nor an identifier.
+      none of the above and are neither a known form of digest nor an identifier;
+      also where marks join them to ordinary words.
 
     A null or empty text has no spans. Repeated rows are scanned one by one.
     """
