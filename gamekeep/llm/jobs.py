@@ -1,8 +1,9 @@
 """Ready-to-run jobs over a folder of Parquet tables.
 
 Each function takes a ``SparkSession`` and the folder that holds
-``documents.parquet``, ``pages.parquet``, ``embeddings.parquet`` and
-``labels.parquet``, works on its whole table and returns the result.
+``documents.parquet``, ``pages.parquet``, ``embeddings.parquet``,
+``labels.parquet`` and ``benchmark.parquet``, works on its whole table and
+returns the result.
 """
 
 from __future__ import annotations
@@ -11,8 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gamekeep.llm import (
+    decontamination,
     embedding_links,
     factor_machine,
+    hard_negatives,
+    lexical_search,
     line_dedup,
     minhash_links,
     mixing,
@@ -132,3 +136,33 @@ def drop_common_lines(spark: SparkSession, folder: str) -> DataFrame:
     """What remains of every document without the lines that many share."""
     docs = line_dedup.drop_shared_lines(_documents(spark, folder))
     return docs.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def rank_for_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that rank highest for every benchmark item."""
+    return lexical_search.rank_documents(_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def mine_hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every hundredth vector, with a seventh of the labels made wrong.
+
+    Wrong labels show how mining copes with noise: they put true neighbours
+    among the negatives.
+    """
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
+    noisy = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine_hard_negatives(vectors.withColumn("label", noisy), F.col("vec_id") % 100 == 0)
+
+
+def find_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document is taken from benchmark items, and from which."""
+    items = spark.read.parquet(f"{folder}/benchmark.parquet")
+    docs = decontamination.decontaminate(_documents(spark, folder).select("doc_id", "text"), items)
+    return docs.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
