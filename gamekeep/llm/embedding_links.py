@@ -55,6 +55,14 @@ def _net(points: np.ndarray, radius: float) -> np.ndarray:
     return owner
 
 
+def _equal(points: np.ndarray) -> np.ndarray:
+    """For each point the number of its group of equal points, in order of appearance."""
+    if (points == points[0]).all():
+        return np.zeros(len(points), int)
+    _, first, group = np.unique(points, axis=0, return_index=True, return_inverse=True)
+    return np.argsort(np.argsort(first))[group.ravel()]
+
+
 class CoverTree:
     """Nodes over unit vectors; every node covers a run of ``points``, its centre first.
 
@@ -73,10 +81,15 @@ class CoverTree:
             run = self.order[begin:end]
             gaps = _distances(points[run[:1]], points[run])[0]
             radius = float(gaps.max()) if len(run) > 1 else 0.0
-            radii.append(0.0 if radius < _SLACK else radius)
-            first = len(begins)
-            if radii[-1]:
+            if radius >= _SLACK:
                 owner = _net(points[run], radius / 2)
+            else:
+                # Too close for distances to tell apart: only equal vectors share a leaf.
+                owner = _equal(points[run])
+                radius = _SLACK if owner.any() else 0.0
+            radii.append(radius)
+            first = len(begins)
+            if radius:
                 by_owner = np.argsort(owner, kind="stable")
                 self.order[begin:end] = run[by_owner]
                 cuts = np.flatnonzero(np.diff(owner[by_owner])) + 1

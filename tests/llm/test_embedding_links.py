@@ -69,3 +69,16 @@ def test_repeated_ids_and_empty_table(spark):
     found = sorted((r.vec_id or 0, r.n_links, r.component_id or 0) for r in link_embeddings(table).collect())
     assert found == [(0, 0, 0), (0, 3, 7), (7, 3, 7), (7, 3, 7), (9, 3, 7)]
     assert link_embeddings(table.limit(0)).count() == 0
+
+
+def test_vectors_a_hair_apart_are_told_apart():
+    """Cosines on both sides of the limit, from vectors much closer than distances can resolve."""
+    draw = np.random.default_rng(6)
+    cosines = 0.9 + np.array([-4, -3, -2, -1, 1, 2, 3, 4]) * 1e-7
+    points = np.stack([cosines, np.sqrt(1 - cosines**2), 0 * cosines], axis=1)
+    points = np.concatenate([points, points[2:5], [[1.0, 0, 0]]])
+    for _ in range(20):
+        points = points[draw.permutation(len(points))]
+        tree, one = CoverTree(points), CoverTree(np.array([[1.0, 0, 0]]))
+        found = LinkCounter(tree, one, 0.9).counts()[0]
+        assert (found == (tree.points[:, 0] >= 0.9)).all()
