@@ -1,13 +1,15 @@
 """Refresh jobs: rebuild application tables and replace their targets.
 
-``refresh_all`` rebuilds the seven tables from one snapshot of the sources,
-computes the crosswalks shared by several tables once, and replaces targets
-parents before children.
+``refresh_all`` rebuilds the seven tables from one snapshot of the sources and
+replaces targets parents before children. Only what several tables need is
+staged, and only until the run ends: the three catalogue crosswalks and, with
+``snapshot=True``, the sources that more than one table reads. The earns, the
+largest source, go straight into their table.
 
 Snapshot: a Parquet source's file list is fixed when its DataFrame is
 created, so one ``Sources`` object already reads the same files in every job
-of a run. A database source is re-queried by every job; pass
-``snapshot=True`` to copy each source once into the checkpoint folder first.
+of a run. A database is queried anew by every job; ``snapshot=True`` makes a
+run read each of its tables once.
 ``run_named_job`` is the entry point that picks one job by name.
 """
 
@@ -23,7 +25,7 @@ from pyspark.sql import types as T
 
 from gamekeep.operators import crosswalks as xw
 from gamekeep.plans import tables
-from gamekeep.sinks.refresh import JdbcTarget, replace_table, stage
+from gamekeep.sinks.refresh import JdbcTarget, Staging, replace_table
 from gamekeep.sources.tables import Sources
 
 log = logging.getLogger("gamekeep")
@@ -60,9 +62,19 @@ REFRESH_ALL_SQL = "\nUNION ALL\n".join(
 )
 
 
-def snapshot_sources(src: Sources) -> Sources:
-    """Stage every source table once so all jobs of a run read the same rows."""
-    return Sources(**{k: stage(getattr(src, k), f"snapshot-{k}") for k in src.__dataclass_fields__})
+# Sources that more than one table reads, apart from what the shared crosswalks hold.
+SHARED_SOURCES = {
+    "user_profile": {"user_profile", "user_game", "user_trophy_collection", "user_trophy"},
+    "user_played_title": {"user_game", "user_trophy_collection"},
+}
+
+
+def snapshot_sources(src: Sources, wanted: list[str], staging: Staging) -> Sources:
+    """Copy the sources that the ``wanted`` tables would read more than once."""
+    shared = [name for name, readers in SHARED_SOURCES.items() if len(readers.intersection(wanted)) > 1]
+    if set(wanted) - {"user_profile", "game", "user_game"}:
+        shared.append("trophy_set")  # links and collections both read it
+    return src.replace(**{name: staging.stage(getattr(src, name), f"snapshot-{name}") for name in shared})
 
 
 def build_table(src: Sources, table: str, shared: dict[str, DataFrame] | None = None) -> DataFrame:
@@ -86,11 +98,11 @@ def build_table(src: Sources, table: str, shared: dict[str, DataFrame] | None =
     raise ValueError(f"unknown table {table!r}")
 
 
-def shared_crosswalks(src: Sources) -> dict[str, DataFrame]:
+def shared_crosswalks(src: Sources, staging: Staging) -> dict[str, DataFrame]:
     """Stage the link, collection and trophy crosswalks used by several tables."""
-    links = stage(xw.game_crosswalk(src), "xw-links")
-    colls = stage(xw.collection_crosswalk(src, links), "xw-collections")
-    trophies = stage(xw.trophy_crosswalk(src, colls), "xw-trophies")
+    links = staging.stage(xw.game_crosswalk(src), "xw-links")
+    colls = staging.stage(xw.collection_crosswalk(src, links), "xw-collections")
+    trophies = staging.stage(xw.trophy_crosswalk(src, colls), "xw-trophies")
     return {"links": links, "collections": colls, "trophies": trophies}
 
 
@@ -107,12 +119,13 @@ def refresh_tables(
         # A full rebuild refills every child table right after its parent, so
         # the truncate may cascade; a single-table refresh never does.
         target = dataclasses.replace(target, cascade=True)
-    if snapshot:
-        src = snapshot_sources(src)
-    shared = shared_crosswalks(src) if len(wanted) > 1 else None
     counts = []
-    for name in wanted:
-        counts.append((name, replace_table(build_table(src, name, shared), target, name)))
+    with Staging() as staging:
+        if snapshot:
+            src = snapshot_sources(src, wanted, staging)
+        shared = shared_crosswalks(src, staging) if len(wanted) > 1 else None
+        for name in wanted:
+            counts.append((name, replace_table(build_table(src, name, shared), target, name)))
     log.info("refreshed %s in %.1fs", ", ".join(wanted), time.time() - started)
     return spark.createDataFrame(counts, COUNTS_SCHEMA)
 
