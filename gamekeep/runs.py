@@ -261,10 +261,19 @@ def merge_user_trophy_increment(
     src = _src(spark, folder)
     cut = _cutoff(src, cutoff)
     earns = src.user_earned_trophy
-    table = increments.BucketedTable(scratch_path(spark, "user_trophy"))
-    table.create(tables.user_trophy_table(src, earns=earns.where(F.col("fetched_at") < ntz_lit(cut))))
-    increments.merge_user_trophy(spark, src, earns.where(F.col("fetched_at") >= ntz_lit(cut)), table, cut)
-    return table.rows(spark)
+    target = ParquetTarget(scratch_path(spark, "tables"))
+    target.write(tables.user_trophy_table(src, earns=earns.where(F.col("fetched_at") < ntz_lit(cut))), "user_trophy")
+    increments.merge_user_trophy(spark, src, earns.where(F.col("fetched_at") >= ntz_lit(cut)), target, cut)
+    return target.read(spark, "user_trophy")
+
+
+def credit_late_releases(spark: SparkSession, folder: str, late_from: str = "P") -> DataFrame:
+    """Rows that the releases with ids from ``late_from`` on add to a table built without them."""
+    src = _src(spark, folder)
+    late = F.col("id") >= late_from
+    target = ParquetTarget(scratch_path(spark, "tables"))
+    target.write(tables.user_trophy_table(src.replace(title=src.title.where(~late))), "user_trophy")
+    return increments.credit_late_releases(spark, src, src.title.where(late), target)
 
 
 def merge_user_game_increment(
@@ -273,10 +282,10 @@ def merge_user_game_increment(
     src = _src(spark, folder)
     cut = _cutoff(src, cutoff)
     plays = src.user_played_title
-    table = increments.BucketedTable(scratch_path(spark, "user_game"))
-    table.create(tables.user_game_table(src, plays=plays.where(F.col("fetched_at") < ntz_lit(cut))))
-    increments.merge_user_game(spark, src, plays.where(F.col("fetched_at") >= ntz_lit(cut)), table, cut)
-    return table.rows(spark)
+    target = ParquetTarget(scratch_path(spark, "tables"))
+    target.write(tables.user_game_table(src, plays=plays.where(F.col("fetched_at") < ntz_lit(cut))), "user_game")
+    increments.merge_user_game(spark, src, plays.where(F.col("fetched_at") >= ntz_lit(cut)), target, cut)
+    return target.read(spark, "user_game")
 
 
 def user_game_changes(spark: SparkSession, folder: str, cutoff: datetime | None = None) -> DataFrame:

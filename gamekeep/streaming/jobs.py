@@ -10,8 +10,8 @@ folder; every sink is exactly-once across restarts:
   a late earn is never dropped) and appends to a file sink whose commit log
   makes each batch visible exactly once.
 - the other jobs use ``foreachBatch`` with the idempotent sinks of
-  ``gamekeep.streaming.sinks`` or the bucketed upsert of
-  ``gamekeep.plans.increments``: a replayed batch rewrites the same rows.
+  ``gamekeep.streaming.sinks`` or the upsert of ``gamekeep.plans.increments``:
+  a replayed batch gives the same rows.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from gamekeep.functions.keys import stable_key
 from gamekeep.functions.time import hour_start
 from gamekeep.operators import crosswalks as xw
 from gamekeep.plans import activity, increments, tables
-from gamekeep.sinks.refresh import stage
+from gamekeep.sinks.refresh import ParquetTarget, stage
 from gamekeep.sources.tables import SOURCE_SCHEMAS, Sources
 from gamekeep.streaming.sinks import InsertOnlyTable, path_exists
 
@@ -67,26 +67,24 @@ def start_user_trophy(
     return _start(w, checkpoint, trigger)
 
 
-def user_game_table_handle(path: str, buckets: int = 64) -> increments.BucketedTable:
-    return increments.BucketedTable(path, ("user_id",), buckets)
-
-
 def start_user_game(
     src: Sources,
     plays: DataFrame,
-    table_path: str,
+    target: ParquetTarget,
     checkpoint: str,
     trigger: dict | None = None,
-    buckets: int = 64,
 ) -> StreamingQuery:
-    """Keep the player-game table current from a stream of raw plays (upsert by key)."""
+    """Keep the player-game table of ``target`` current from a stream of raw plays (upsert by key).
+
+    Every batch writes the merged table anew, so batches should be large:
+    hours of plays, not seconds.
+    """
     spark = plays.sparkSession
     static = _static_users(src)
     links = stage(xw.game_crosswalk(src), "stream-links")
-    table = user_game_table_handle(table_path, buckets)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        increments.merge_user_game(spark, static, batch, table, links=links)
+        increments.merge_user_game(spark, static, batch, target, links=links)
 
     return _start(plays.writeStream.foreachBatch(upsert), checkpoint, trigger)
 
