@@ -21,10 +21,12 @@ from gamekeep.plans import (
     catalog,
     graph,
     increments,
+    journeys,
     models,
     platinums,
     quality,
     refresh,
+    rollups,
     tables,
 )
 from gamekeep.session import scratch_path
@@ -372,3 +374,22 @@ def platinum_roadmap(spark: SparkSession, folder: str) -> DataFrame:
 
 def session_platform_mix(spark: SparkSession, folder: str) -> DataFrame:
     return activity.session_platform_mix(_src(spark, folder))
+
+
+# How players move through trophies and games ---------------------------------------
+
+
+def rarity_at_earn_time(spark: SparkSession, folder: str) -> DataFrame:
+    return journeys.rarity_at_earn_time(_src(spark, folder))
+
+
+def platinum_survival(spark: SparkSession, folder: str) -> DataFrame:
+    return journeys.platinum_survival(_src(spark, folder))
+
+
+def next_game_sequences(spark: SparkSession, folder: str, min_players: int = 10) -> DataFrame:
+    return journeys.next_game_sequences(_src(spark, folder), min_players)
+
+
+def earn_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    return rollups.earn_rollup(_src(spark, folder))
