@@ -101,11 +101,16 @@ def find_secrets(text: str, encoding: tiktoken.Encoding, chars_per_token: float)
     spans += [Span(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
     known, passed, reach = sorted(spans), 0, 0
     for m in _RUN.finditer(text):
+        # What no span above covers is tested by itself, so a key beside a digest is found.
+        free = []
         while passed < len(known) and known[passed].start < m.end():
+            free.append((max(m.start(), reach), known[passed].start))
             reach, passed = max(reach, known[passed].end), passed + 1
-        if reach <= m.start():
-            parts = _random_parts(m[0], encoding, chars_per_token)
-            spans += [Span(m.start() + start, 3, m.start() + end) for start, end in parts]
+        free.append((max(m.start(), reach), m.end()))
+        for first, last in free:
+            if last - first >= 20:
+                parts = _random_parts(text[first:last], encoding, chars_per_token)
+                spans += [Span(first + start, 3, first + end) for start, end in parts]
     return sorted(spans)
 
 
