@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gamekeep.llm.components import components, smallest_linked
+from gamekeep.llm.shared_keys import attach
 from gamekeep.sinks.refresh import stage
 
 TILE_ROWS = 4096
@@ -257,14 +258,20 @@ def link_embeddings(
     number, radius = sizes["cell"].to_numpy(), sizes["radius"].to_numpy()
     reach = radius[:, None] + radius[None, :] + np.sqrt(2 - 2 * cosine) + _SLACK
     x, y = np.nonzero(np.triu(_distances(cells[number], cells[number]) <= reach)) if tiles else ([], [])
-    near = pd.DataFrame({"cell": number[x], "other": number[y]}, dtype="int64")
-    pairs = table.sparkSession.createDataFrame(near, "cell long, other long")
+    last = np.array([tiles[int(c)] - 1 for c in number], np.int64)
+    near = pd.DataFrame(
+        {"cell": number[x], "other": number[y], "last": last[x], "other_last": last[y]}, dtype="int64"
+    )
+    pairs = table.sparkSession.createDataFrame(near, "cell long, other long, last long, other_last long")
+    pairs = pairs.withColumn("tile", F.explode(F.sequence(F.lit(0).cast("long"), "last")))
+    pairs = pairs.withColumn("other_tile", F.explode(F.sequence(F.lit(0).cast("long"), "other_last")))
     other = packed.select(
         F.col("cell").alias("other"), F.col("tile").alias("other_tile"), F.col("data").alias("other_data")
     )
     # Each pair of cells is listed once, in either order; only a cell's own tiles would meet twice.
     once = (F.col("cell") != F.col("other")) | (F.col("tile") <= F.col("other_tile"))
-    pairs = pairs.join(packed, "cell").join(other, "other").where(once)
+    # Tiles are attached to pairs of tiles, so a dense cell is as many keys as it has tiles.
+    pairs = pairs.where(once).join(other, ["other", "other_tile"]).join(packed, ["cell", "tile"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, known = None, None
@@ -308,8 +315,9 @@ def _links(rows_a, a, rows_b, b, same: bool, cosine: float) -> pa.RecordBatch:
 def _result(rows: DataFrame, counts: DataFrame, joined: DataFrame, id_type: str) -> DataFrame:
     rows = rows.join(counts, "row", "left").join(joined.withColumnRenamed("node", "row"), "row", "left")
     rows = rows.withColumn("root", F.coalesce("root", "row"))
-    smallest = rows.groupBy("root").agg(F.min("vec_id").alias("component_id"))
-    rows = rows.join(smallest, "root")
+    smallest = rows.groupBy("root").agg(F.min("vec_id").alias("smallest"), F.count("*").alias("n"))
+    rows = attach(rows, smallest.where("n > 1").drop("n"), ["root"], F.xxhash64("row"))
+    rows = rows.withColumn("component_id", F.coalesce("smallest", "vec_id"))
     return rows.select(
         "vec_id",
         F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gamekeep.llm.columns import BLANKS, ascii_lower, let, pack, with_columns
+from gamekeep.llm.shared_keys import attach
 
 
 def _long_lines(docs: DataFrame, min_chars: int) -> DataFrame:
@@ -50,7 +51,7 @@ def drop_shared_lines(
         .drop("n_docs")
     )
     drops = (
-        lines.join(shared, ["h1", "h2"])
+        attach(lines, shared, ["h1", "h2"], F.xxhash64("id", "text_hash", "pos"), "inner")
         .where(~F.col("id").eqNullSafe(F.col("keeper")))
         .groupBy(F.col("id").alias("drop_id"), F.col("text_hash").alias("drop_hash"))
         .agg(F.collect_set("pos").alias("dropped"))

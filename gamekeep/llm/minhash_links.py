@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from gamekeep.llm.columns import pack
 from gamekeep.llm.components import components, smallest_linked
+from gamekeep.llm.shared_keys import attach
 from gamekeep.llm.shingles import mix, shingle_set
 from gamekeep.sinks.refresh import stage
 
@@ -310,13 +311,19 @@ def _link_block(block: pa.Table) -> pa.Table:
 
 
 def _groups(sketches: DataFrame, joined: DataFrame) -> DataFrame:
-    """Attach the first row of each component to all its rows."""
-    rows = sketches.select("id", "text_hash", "n_shingles", "node").join(joined, "node", "left")
-    rows = rows.withColumn("root", F.coalesce("root", "node"))
+    """Attach the first row of each component to all its rows.
+
+    Only sets in components of several rows are looked up; any other row is its own first.
+    """
+    rows = sketches.select("id", "text_hash", "n_shingles", "node")
     order = F.struct(F.col("id").isNull().alias("no_id"), "id", "text_hash")
-    firsts = rows.where("root is not null").groupBy(F.col("root").alias("of")).agg(F.min(order).alias("head"))
-    rows = rows.join(firsts, F.col("root") == F.col("of"), "left")
-    alone = F.col("root").isNull()
+    sets = rows.where("node is not null").groupBy("node").agg(F.min(order).alias("head"), F.count("*").alias("n"))
+    sets = sets.join(joined, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    firsts = sets.groupBy("root").agg(F.min("head").alias("head"), F.sum("n").alias("n")).where("n > 1").drop("n")
+    heads = attach(sets.select("node", "root"), firsts, ["root"], F.xxhash64("node"), "inner").drop("root")
+    rows = attach(rows, heads, ["node"], F.xxhash64("id", "text_hash"))
+    rows = rows.withColumn("head", F.coalesce("head", order))
+    alone = F.col("node").isNull()
     component = F.when(alone, F.col("id")).otherwise(F.col("head.id"))
     return rows.select(
         F.col("id").alias("doc_id"),

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gamekeep.llm.columns import ascii_lower, pack, with_columns
+from gamekeep.llm.shared_keys import attach, row_hash
 
 SHORT_HEX = 8
 
@@ -60,8 +61,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: st
     wins, then the verdict that sorts last (block before allow). URLs without
     a rule get a null rule and the ``default`` verdict. A null URL, or one
     without ``://``, has an empty host and path. Rules with null fields fit
-    nothing. Repeated URLs are judged once, so a host or URL that holds most
-    rows costs no more than any other.
+    nothing. Repeated URLs are judged once, and the pages of one URL are dealt
+    over several tasks when they get its verdict.
     """
     rules = rules.select("host", "path", "verdict").dropna()
     rules = rules.select(
@@ -77,7 +78,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: st
     max_labels, max_parts = deepest[0] or 1, deepest[1] or 1
 
     rows = pages.select(
-        pack(pages).alias("page"), url_host(F.col(url)).alias("host"), url_path(F.col(url)).alias("path")
+        pack(pages).alias("page"),
+        row_hash(pages).alias("hash"),
+        url_host(F.col(url)).alias("host"),
+        url_path(F.col(url)).alias("path"),
     ).withColumns({"host": F.coalesce("host", F.lit("")), "path": F.coalesce("path", F.lit(""))})
 
     labels, parts = F.split("host", r"\."), F.split("path", "/")
@@ -102,7 +106,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: st
         .groupBy("host", "path")
         .agg(F.max(F.struct(F.char_length("rule").alias("chars"), "verdict", "rule")).alias("best"))
     )
-    judged = rows.join(best, ["host", "path"], "left")
+    judged = attach(rows, best, ["host", "path"], F.col("hash"))
     return with_columns(
         judged,
         "page",
