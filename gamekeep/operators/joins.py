@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 SALTS = 16
 
 
-def salted_join(facts: DataFrame, dim: DataFrame, key: str, salts: int = SALTS) -> DataFrame:
-    """Inner join of ``facts`` to ``dim`` on ``key``, each key dealt over ``salts`` parts.
+def salted_join(facts: DataFrame, dim: DataFrame, key: str, salts: int = SALTS, how: str = "inner") -> DataFrame:
+    """Inner or left join of ``facts`` to ``dim`` on ``key``, each key dealt over ``salts`` parts.
 
     A fact row's salt is a hash of the whole row, so recomputed tasks deal rows
     alike; the dimension is repeated once for each salt. Null keys never match.
     """
     dealt = facts.withColumn("_salt", F.pmod(F.xxhash64(*facts.columns), F.lit(salts)).cast("int"))
     repeated = dim.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return dealt.join(repeated, [key, "_salt"]).drop("_salt")
+    return dealt.join(repeated, [key, "_salt"], how).drop("_salt")

@@ -28,6 +28,7 @@ from gamekeep.plans import (
     refresh,
     rollups,
     tables,
+    targets,
 )
 from gamekeep.session import scratch_path
 from gamekeep.sinks.refresh import ParquetTarget, replace_table
@@ -118,6 +119,15 @@ def refresh_all(spark: SparkSession, folder: str) -> DataFrame:
     return refresh.refresh_all(spark, _src(spark, folder), target, snapshot=True)
 
 
+def validate_targets(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild all tables, write the rows their keys would refuse to ``refused_rows``, and count them."""
+    target = ParquetTarget(scratch_path(spark, "tables"))
+    refresh.refresh_all(spark, _src(spark, folder), target, snapshot=True)
+    content = {name: target.read(spark, name) for name in targets.KEYS}
+    replace_table(targets.refused_rows(content), target, "refused_rows")
+    return targets.count_refused(target.read(spark, "refused_rows"))
+
+
 def run_named_job(spark: SparkSession, folder: str, job_name: str = "all") -> DataFrame:
     target = ParquetTarget(scratch_path(spark, "tables"))
     return refresh.run_named_job(
@@ -352,6 +362,10 @@ def title_match_model(spark: SparkSession, folder: str) -> DataFrame:
     return models.title_match_model(_src(spark, folder))
 
 
+def game_merge_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    return models.game_merge_candidates(_src(spark, folder))
+
+
 def owned_collections_without_earns(spark: SparkSession, folder: str) -> DataFrame:
     return activity.owned_collections_without_earns(_src(spark, folder))
 
