@@ -3,8 +3,8 @@
 ``validate_sources`` counts rule breaks per table; ``quarantine_orphans``
 lists the dangling references behind dropped rows and can keep the affected
 rows themselves in a quarantine table; ``repeated_profile_ids`` finds players
-fetched under several names. Every check is one aggregate or one anti-join
-per table, distributed over the table's own partitions.
+fetched under several names. References are checked id by id before any row is
+looked up, so an id that very many rows hold costs no more than others.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gamekeep.operators import crosswalks as xw
+from gamekeep.operators.joins import salted_join
 from gamekeep.operators.merge import sorted_distinct_text
 from gamekeep.sources.tables import Sources
 
@@ -23,13 +24,12 @@ def _ids(df: DataFrame, col: str, alias: str) -> DataFrame:
     return df.select(F.col(col).alias(alias)).where(F.col(alias).isNotNull()).distinct()
 
 
-def _flag_missing(facts: DataFrame, col: str, parent_ids: DataFrame, flag: str) -> DataFrame:
-    """Add boolean ``flag``: ``col`` is non-null and names no parent id."""
-    marker = parent_ids.select(F.col(parent_ids.columns[0]).alias(col)).withColumn(f"_{flag}", F.lit(True))
-    return facts.join(marker, col, "left").select(
-        *facts.columns,
-        (F.col(col).isNotNull() & F.col(f"_{flag}").isNull()).alias(flag),
-    )
+def _unknown_ids(facts: DataFrame, col: str, parent_ids: DataFrame) -> DataFrame:
+    """The distinct non-null values of ``col`` that name no parent id.
+
+    Only ids are compared with the parents, once each, however many rows hold them.
+    """
+    return _ids(facts, col, col).join(parent_ids.select(F.col("pid").alias(col)), col, "left_anti")
 
 
 def validate_sources(src: Sources) -> DataFrame:
@@ -79,16 +79,11 @@ def validate_sources(src: Sources) -> DataFrame:
             )
         if parents:
             flagged = df.select(*[c for c, _ in parents])
-            flags = []
             for i, (col, pids) in enumerate(parents):
-                flagged = _flag_missing(flagged, col, pids, f"m{i}")
-                flags.append(F.col(f"m{i}"))
-            parts.append(
-                _as_check_rows(
-                    name,
-                    flagged.agg(F.count(F.when(reduce(lambda a, b: a | b, flags), 1)).alias("dangling")),
-                )
-            )
+                unknown = _unknown_ids(df, col, pids).withColumn(f"unknown_{i}", F.lit(True))
+                flagged = salted_join(flagged, unknown, col, how="left")
+            any_unknown = F.coalesce(*[f"unknown_{i}" for i in range(len(parents))])
+            parts.append(_as_check_rows(name, flagged.agg(F.count(any_unknown).alias("dangling"))))
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -125,9 +120,7 @@ def orphan_rows(src: Sources) -> DataFrame:
     ]
     parts = []
     for table, df, col, reason, parents in checks:
-        missing = df.where(F.col(col).isNotNull()).join(
-            parents.select(F.col("pid").alias(col)), col, "left_anti"
-        )
+        missing = salted_join(df, _unknown_ids(df, col, parents), col)
         parts.append(
             missing.select(
                 F.lit(table).alias("source_table"),
