@@ -170,6 +170,11 @@ def trophy_rarity(src: Sources, facts: Facts | None = None) -> DataFrame:
     coll_players = counts.where(F.col("trophy_id").isNull()).select(
         "trophy_collection_id", F.col("n").alias("collection_players")
     )
+    return rarity_from_counts(info, earners, coll_players)
+
+
+def rarity_from_counts(info: DataFrame, earners: DataFrame, coll_players: DataFrame) -> DataFrame:
+    """Rarity of every trophy of ``info`` from the earners of trophies and the players of collections."""
     out = info.join(earners, "trophy_id", "left").join(coll_players, "trophy_collection_id", "left")
     e = F.coalesce("earners", F.lit(0)).cast("bigint")
     c = F.coalesce("collection_players", F.lit(0)).cast("bigint")

@@ -9,9 +9,9 @@ folder; every sink is exactly-once across restarts:
 - ``start_user_trophy`` dedups in the streaming state store (no watermark:
   a late earn is never dropped) and appends to a file sink whose commit log
   makes each batch visible exactly once.
-- the other jobs use ``foreachBatch`` with the idempotent sinks of
-  ``gamekeep.streaming.sinks`` or the upsert of ``gamekeep.plans.increments``:
-  a replayed batch gives the same rows.
+- ``start_user_game`` upserts with ``gamekeep.plans.increments``.
+- the other jobs keep what they have seen in the state store too, and write
+  only what a batch adds, with the idempotent sink of ``gamekeep.streaming.sinks``.
 """
 
 from __future__ import annotations
@@ -20,13 +20,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gamekeep.functions.keys import stable_key
 from gamekeep.functions.time import hour_start
 from gamekeep.operators import crosswalks as xw
+from gamekeep.operators.joins import salted_join
 from gamekeep.plans import activity, increments, tables
 from gamekeep.sinks.refresh import ParquetTarget, stage
 from gamekeep.sources.tables import SOURCE_SCHEMAS, Sources
-from gamekeep.streaming.sinks import InsertOnlyTable, path_exists
+from gamekeep.streaming.sinks import read_batches, write_batches
 
 
 def read_stream(
@@ -89,162 +89,102 @@ def start_user_game(
     return _start(plays.writeStream.foreachBatch(upsert), checkpoint, trigger)
 
 
-def dedup_earned_table(path: str) -> InsertOnlyTable:
-    return InsertOnlyTable(path, ("user_id", "trophy_id", "earned_at"))
-
-
 def start_dedup_earned(
-    earns: DataFrame, sink_path: str, checkpoint: str, trigger: dict | None = None, buckets: int = 64
+    earns: DataFrame, sink_path: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Forward each distinct raw earn once, with the fetch time of its first arrival.
 
-    Within a batch the earliest fetch of a key wins; across batches, keys
-    already in the sink are skipped, so later repeats are never written.
+    The state store keeps every key with the time of the batch that brought it
+    first, and only keys of the current batch are forwarded. If a batch holds a
+    key several times, its earliest fetch wins. Spark records a batch's time
+    before running it, so a replayed batch forwards the same rows.
     """
-    table = dedup_earned_table(sink_path)
+    arrived = F.current_timestamp()
+    firsts = (
+        earns.withColumn("arrived", arrived)
+        .groupBy("user_id", "trophy_id", "earned_at")
+        .agg(F.min("fetched_at").alias("first_fetched_at"), F.min("arrived").alias("arrived"))
+        .where(F.col("arrived") == arrived)
+        .drop("arrived")
+    )
+    return _start(firsts.writeStream.outputMode("update").foreachBatch(write_batches(sink_path)), checkpoint, trigger)
 
-    def forward(batch: DataFrame, batch_id: int) -> None:
-        firsts = batch.groupBy("user_id", "trophy_id", "earned_at").agg(
-            F.min("fetched_at").alias("first_fetched_at")
-        )
-        routed = firsts.withColumn("route", F.pmod(F.xxhash64("user_id"), F.lit(buckets)))
-        table.insert_new(routed, batch_id)
 
-    return _start(earns.writeStream.foreachBatch(forward), checkpoint, trigger)
+def read_dedup_earned(spark: SparkSession, sink_path: str) -> DataFrame:
+    """The forwarded earns, with the batch that brought each."""
+    columns = "user_id string, trophy_id string, earned_at timestamp_ntz, first_fetched_at timestamp_ntz"
+    return read_batches(spark, sink_path, columns)
 
 
 def start_hourly_earn_counts(
-    earns: DataFrame,
-    seen_path: str,
-    hourly_path: str,
-    checkpoint: str,
-    trigger: dict | None = None,
-    buckets: int = 64,
+    earns: DataFrame, sink_path: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Hourly distinct-earn and distinct-player counts over earn time.
+    """Count distinct earns and distinct players by hour of earning.
 
-    New distinct earns are recorded in ``seen_path`` partitioned by a hash
-    bucket of their hour; the hours in the buckets a batch touched are then
-    recounted from those partitions and replace the same buckets of
-    ``hourly_path``. A late earn simply touches the bucket of an old hour.
+    Each earn stands for two keys: itself, and its player in its hour. The state
+    store lets every key through once, so a batch only adds what it brings
+    to the counts of its hours, and a late earn adds to an old hour.
+    ``read_hourly`` sums the additions.
     """
-    seen = InsertOnlyTable(seen_path, ("user_id", "trophy_id", "earned_at"))
-
-    def count(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        new = (
-            batch.where(F.col("earned_at").isNotNull())
-            .select("user_id", "trophy_id", "earned_at")
-            .distinct()
-            .withColumn("window_start", hour_start("earned_at"))
-            .withColumn("route", F.pmod(F.xxhash64("window_start"), F.lit(buckets)))
-        )
-        added = seen.insert_new(new, batch_id)
-        routes = added.select("route").distinct()
-        recount = (
-            seen.read(spark, added.schema)
-            .join(routes, "route", "left_semi")
-            .groupBy("route", "window_start")
-            .agg(F.count("*").alias("n_earns"), F.count_distinct("user_id").alias("n_players"))
+    hour = hour_start("earned_at").alias("window_start")
+    itself = F.struct("trophy_id", "earned_at")
+    keys = earns.where(F.col("earned_at").isNotNull()).select(
+        hour, "user_id", F.explode(F.array(itself, F.lit(None).cast("struct<trophy_id:string,earned_at:timestamp_ntz>"))).alias("earn")
+    )
+    new = keys.select("window_start", "user_id", "earn.trophy_id", "earn.earned_at").dropDuplicates()
+    write = write_batches(sink_path)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        is_player = F.col("earned_at").isNull()
+        write(
+            batch.groupBy("window_start").agg(
+                F.count_if(~is_player).alias("n_earns"), F.count_if(is_player).alias("n_players")
+            ),
+            batch_id,
         )
-        recount.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "route"
-        ).parquet(hourly_path)
 
-    return _start(earns.writeStream.foreachBatch(count), checkpoint, trigger)
+    return _start(new.writeStream.foreachBatch(add), checkpoint, trigger)
 
 
-def read_hourly(spark: SparkSession, hourly_path: str) -> DataFrame:
-    columns = "window_start timestamp_ntz, n_earns long, n_players long, route int"
-    return spark.read.schema(columns).parquet(hourly_path).drop("route")
+def read_hourly(spark: SparkSession, sink_path: str) -> DataFrame:
+    """Per hour with an earn: distinct earns and players so far."""
+    added = read_batches(spark, sink_path, "window_start timestamp_ntz, n_earns long, n_players long")
+    return added.groupBy("window_start").agg(F.sum("n_earns").alias("n_earns"), F.sum("n_players").alias("n_players"))
 
 
 def start_trophy_rarity(
-    src: Sources,
-    earns: DataFrame,
-    pairs_path: str,
-    rarity_path: str,
-    checkpoint: str,
-    trigger: dict | None = None,
-    buckets: int = 64,
+    src: Sources, earns: DataFrame, sink_path: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Keep per-trophy rarity current while earns stream in.
+    """Keep the counts behind trophy rarity current while earns stream in.
 
-    Distinct (player, trophy key) pairs are recorded partitioned by a bucket
-    of the trophy's collection. After each batch, the collections in the
-    buckets it touched are recounted from those partitions and their rarity
-    rows replace the same buckets of ``rarity_path``; every trophy, earned or
-    not, has a row from the start.
+    Each earn stands for two keys: its player with the trophy, and its player
+    with the trophy's collection. The state store lets every key through once,
+    so a batch only adds what it brings to the counts of its trophies and
+    collections. ``read_rarity`` turns the counts into rarity.
     """
-    spark = earns.sparkSession
-    static = _static_users(src)
-    facts = activity.Facts(src)
-    info = stage(
-        facts.trophy_info.select("trophy_id", "trophy_collection_id").withColumn(
-            "route", F.pmod(F.xxhash64("trophy_collection_id"), F.lit(buckets))
-        ),
-        "stream-trophy-info",
-    )
     keys = stage(
-        facts.trophies.select(
-            "trophy_id",
-            F.col("trophy_uuid").alias("trophy_key"),
-            F.col("trophy_collection_uuid").alias("trophy_collection_id"),
+        xw.trophy_crosswalk(src).select(
+            F.col("trophy_id").alias("source_id"), F.array("trophy_uuid", "trophy_collection_uuid").alias("counted")
         ),
         "stream-trophy-keys",
     )
-    pairs = InsertOnlyTable(pairs_path, ("user_id", "trophy_id"))
-
-    def rarity_of(routes: DataFrame) -> DataFrame:
-        trophies = info.join(routes, "route", "left_semi")
-        if path_exists(spark, pairs_path):
-            seen = pairs.read(spark).join(routes, "route", "left_semi")
-        else:
-            seen = spark.createDataFrame([], "user_id string, trophy_id string, trophy_collection_id string")
-        earners = seen.groupBy("trophy_id").agg(F.count("*").alias("earners"))
-        players = (
-            seen.select("user_id", "trophy_collection_id")
-            .distinct()
-            .groupBy("trophy_collection_id")
-            .agg(F.count("*").alias("collection_players"))
-        )
-        out = trophies.join(earners, "trophy_id", "left").join(players, "trophy_collection_id", "left")
-        e = F.coalesce("earners", F.lit(0)).cast("bigint")
-        c = F.coalesce("collection_players", F.lit(0)).cast("bigint")
-        return out.select(
-            "trophy_id",
-            "trophy_collection_id",
-            e.alias("earners"),
-            c.alias("collection_players"),
-            F.when(c > 0, e / c).alias("rarity"),
-            "route",
-        )
+    known = xw.known_users(_static_users(src), earns.select("user_id", F.col("trophy_id").alias("source_id")))
+    credited = salted_join(known, keys, "source_id").select("user_id", F.explode("counted").alias("counted"))
+    write = write_batches(sink_path)
 
-    def write(rows: DataFrame) -> None:
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "route"
-        ).parquet(rarity_path)
-
-    if not path_exists(spark, rarity_path):
-        write(rarity_of(info.select("route").distinct()))
-
-    def update(batch: DataFrame, batch_id: int) -> None:
-        known = xw.known_users(static, batch.select("user_id", "trophy_id"))
-        new = (
-            known.join(keys, "trophy_id")
-            .select(
-                stable_key(F.col("user_id")).alias("user_id"),
-                F.col("trophy_key").alias("trophy_id"),
-                "trophy_collection_id",
-            )
-            .distinct()
-            .withColumn("route", F.pmod(F.xxhash64("trophy_collection_id"), F.lit(buckets)))
-        )
-        added = pairs.insert_new(new, batch_id)
-        write(rarity_of(added.select("route").distinct()))
+    def add(batch: DataFrame, batch_id: int) -> None:
+        write(batch.groupBy("counted").agg(F.count("*").alias("players")), batch_id)
 
-    return _start(earns.writeStream.foreachBatch(update), checkpoint, trigger)
+    return _start(credited.dropDuplicates().writeStream.foreachBatch(add), checkpoint, trigger)
 
 
-def read_rarity(spark: SparkSession, rarity_path: str) -> DataFrame:
-    return spark.read.parquet(rarity_path).drop("route")
+def read_rarity(src: Sources, sink_path: str) -> DataFrame:
+    """Rarity of every trophy of the catalogue, earned or not, as of the earns seen so far."""
+    spark = src.trophy.sparkSession
+    added = read_batches(spark, sink_path, "counted string, players long")
+    players = stage(added.groupBy("counted").agg(F.sum("players").alias("players")), "stream-players")
+    return activity.rarity_from_counts(
+        activity.Facts(src).trophy_info,
+        players.select(F.col("counted").alias("trophy_id"), F.col("players").alias("earners")),
+        players.select(F.col("counted").alias("trophy_collection_id"), F.col("players").alias("collection_players")),
+    )

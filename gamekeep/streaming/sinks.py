@@ -1,69 +1,28 @@
-"""Idempotent per-batch sinks for ``foreachBatch`` streams.
+"""Idempotent per-batch sink for ``foreachBatch`` streams.
 
-Structured Streaming replays a micro-batch after a failure with the same
-batch id. Each sink here writes a batch's rows into partitions tagged with
-that id using dynamic partition overwrite, and reads only *earlier* batches
-when deciding what is new, so a replay rewrites exactly the same rows: no
-loss, no duplicates. Tables are further partitioned by a routing column
-(a hash bucket or a day) so each batch reads back only the partitions its
-rows touch.
+Structured Streaming replays a micro-batch after a failure with the same batch
+id, the same input and the same state. Each batch's rows go to a partition
+named after that id, so a replay puts the same rows in their place: no loss, no
+duplicates, and nothing written earlier is read again.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from gamekeep.sinks.refresh import table_exists
 
+def write_batches(path: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that keeps each batch in a partition of the table at ``path``."""
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a Parquet table has been written at ``path``."""
-    return table_exists(spark, path)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        partition = f"{path}/batch_id={batch_id}"
+        batch.write.mode("overwrite").parquet(partition)
 
+    return write
 
-def null_safe_on(left: DataFrame, right: DataFrame, cols) -> F.Column:
-    cond = None
-    for c in cols:
-        e = left[c].eqNullSafe(right[c])
-        cond = e if cond is None else cond & e
-    return cond
 
-
-@dataclass(frozen=True)
-class InsertOnlyTable:
-    """An append-only table of distinct keys, partitioned by (route, batch_id).
-
-    ``route`` is computed by the caller (e.g. a hash bucket of the player, or
-    the earn day) and must be a function of the key columns.
-    """
-
-    path: str
-    keys: tuple[str, ...]
-
-    def read(self, spark: SparkSession, columns: StructType | None = None) -> DataFrame:
-        """All rows; with declared columns, a table that holds none yet can be read too."""
-        return (spark.read.schema(columns) if columns else spark.read).parquet(self.path)
-
-    def rows(self, spark: SparkSession) -> DataFrame:
-        return self.read(spark).drop("route", "batch_id")
-
-    def insert_new(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Write rows of ``batch`` (with a ``route`` column) whose key is not stored yet.
-
-        ``batch`` must hold one row per key. Returns the rows this batch
-        added, re-read from the table.
-        """
-        spark = batch.sparkSession
-        if path_exists(spark, self.path):
-            routes = [r[0] for r in batch.select("route").distinct().collect()]
-            have = self.read(spark).where((F.col("batch_id") < batch_id) & F.col("route").isin(routes))
-            batch = batch.join(have, null_safe_on(batch, have, self.keys), "left_anti")
-        batch = batch.withColumn("batch_id", F.lit(batch_id))
-        batch.write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("route", "batch_id").parquet(self.path)
-        return self.read(spark, batch.schema).where(F.col("batch_id") == batch_id)
+def read_batches(spark: SparkSession, path: str, columns: str) -> DataFrame:
+    """The rows of all batches; ``columns`` declares them, so a table without rows can be read too."""
+    return spark.read.schema(f"{columns}, batch_id long").parquet(path)
