@@ -26,6 +26,7 @@ from gamekeep.plans import (
     platinums,
     quality,
     refresh,
+    reviews,
     rollups,
     tables,
     targets,
@@ -407,3 +408,7 @@ def next_game_sequences(spark: SparkSession, folder: str, min_players: int = 10)
 
 def earn_rollup(spark: SparkSession, folder: str) -> DataFrame:
     return rollups.earn_rollup(_src(spark, folder))
+
+
+def player_year_review(spark: SparkSession, folder: str, year: int = 2025) -> DataFrame:
+    return reviews.player_year_review(_src(spark, folder), year)

@@ -7,6 +7,7 @@ from gamekeep.plans import catalog as C
 from gamekeep.plans import journeys as J
 from gamekeep.plans import platinums as P
 from gamekeep.plans import quality as Q
+from gamekeep.plans import reviews
 from gamekeep.plans import rollups as R
 
 from table_checks import assert_same_rows, duck
@@ -15,6 +16,7 @@ CASES = [
     (runs.rarity_at_earn_time, J.RARITY_AT_EARN_TIME_SQL),
     (runs.platinum_survival, J.PLATINUM_SURVIVAL_SQL),
     (runs.earn_rollup, R.EARN_ROLLUP_SQL),
+    (runs.player_year_review, reviews.PLAYER_YEAR_REVIEW_SQL),
     (runs.game_representative, C.GAME_REPRESENTATIVE_SQL),
     (runs.game_platform_sets, C.GAME_PLATFORM_SETS_SQL),
     (runs.empty_slug_titles, C.EMPTY_SLUG_TITLES_SQL),
