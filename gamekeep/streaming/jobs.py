@@ -128,8 +128,9 @@ def start_hourly_earn_counts(
     """
     hour = hour_start("earned_at").alias("window_start")
     itself = F.struct("trophy_id", "earned_at")
+    player = F.lit(None).cast("struct<trophy_id:string,earned_at:timestamp_ntz>")
     keys = earns.where(F.col("earned_at").isNotNull()).select(
-        hour, "user_id", F.explode(F.array(itself, F.lit(None).cast("struct<trophy_id:string,earned_at:timestamp_ntz>"))).alias("earn")
+        hour, "user_id", F.explode(F.array(itself, player)).alias("earn")
     )
     new = keys.select("window_start", "user_id", "earn.trophy_id", "earn.earned_at").dropDuplicates()
     write = write_batches(sink_path)

@@ -1,28 +1,32 @@
 """Idempotent per-batch sink for ``foreachBatch`` streams.
 
 Structured Streaming replays a micro-batch after a failure with the same batch
-id, the same input and the same state. Each batch's rows go to a partition
-named after that id, so a replay puts the same rows in their place: no loss, no
-duplicates, and nothing written earlier is read again.
+id, the same input and the same state, so a replay gives the same rows. Every
+attempt at a batch goes to a folder of its own, and readers take the newest one:
+no loss, no duplicates, and nothing written earlier is read or removed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def write_batches(path: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that keeps each batch in a partition of the table at ``path``."""
+    """A ``foreachBatch`` function that adds each batch to the table at ``path``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        partition = f"{path}/batch_id={batch_id}"
-        batch.write.mode("overwrite").parquet(partition)
+        attempt = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}"
+        batch.write.parquet(f"{path}/batch_id={batch_id}/attempt={attempt}")
 
     return write
 
 
 def read_batches(spark: SparkSession, path: str, columns: str) -> DataFrame:
     """The rows of all batches; ``columns`` declares them, so a table without rows can be read too."""
-    return spark.read.schema(f"{columns}, batch_id long").parquet(path)
+    rows = spark.read.schema(f"{columns}, batch_id long, attempt string").parquet(path)
+    newest = rows.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+    return rows.join(newest, ["batch_id", "attempt"], "left_semi").select(*rows.columns[:-1])
