@@ -29,7 +29,7 @@ def approx_players_per_game(src: Sources) -> DataFrame:
     """Estimated distinct players per game, from the keyed plays in one pass."""
     plays = xw.known_users(src, src.user_played_title.select("user_id", "title_id"))
     return (
-        salted_join(plays, xw.title_games(src), "title_id")
+        salted_join(plays, xw.title_games(src), "title_id", rows=src.user_played_title)
         .groupBy(F.col("game_uuid").alias("game_id"))
         .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", SKETCH_SIZE)).cast("double").alias("players_estimate"))
     )
@@ -50,7 +50,7 @@ def approx_trophy_rarity(src: Sources) -> DataFrame:
     raw = src.user_earned_trophy.select("user_id", F.col("trophy_id").alias("source_id"))
     group = ["trophy_id", "trophy_collection_id"]
     sketches = stage(
-        salted_join(xw.known_users(src, raw), keys, "source_id")
+        salted_join(xw.known_users(src, raw), keys, "source_id", rows=raw)
         .groupBy(*group)
         .agg(F.hll_sketch_agg("user_id", SKETCH_SIZE).alias("sketch")),
         "rarity-sketches",

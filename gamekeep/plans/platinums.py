@@ -54,7 +54,7 @@ def impossible_platinums(src: Sources, facts: Facts | None = None) -> DataFrame:
     )
     later = F.filter("earned", lambda e: F.array_contains("base", e.trophy_id) & (e.earned_at > F.col("platinum_at")))
     return (
-        salted_join(earned, base, "trophy_collection_id")
+        earned.join(base, "trophy_collection_id")
         .select(
             "user_id",
             "trophy_collection_id",

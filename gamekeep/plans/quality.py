@@ -81,7 +81,7 @@ def validate_sources(src: Sources) -> DataFrame:
             flagged = df.select(*[c for c, _ in parents])
             for i, (col, pids) in enumerate(parents):
                 unknown = _unknown_ids(df, col, pids).withColumn(f"unknown_{i}", F.lit(True))
-                flagged = salted_join(flagged, unknown, col, how="left")
+                flagged = salted_join(flagged, unknown, col, how="left", rows=df)
             any_unknown = F.coalesce(*[f"unknown_{i}" for i in range(len(parents))])
             parts.append(_as_check_rows(name, flagged.agg(F.count(any_unknown).alias("dangling"))))
     return reduce(DataFrame.unionByName, parts)

@@ -32,7 +32,7 @@ def player_year_review(src: Sources, year: int = 2025, facts: Facts | None = Non
         .agg(F.min("earned_at").alias("earned_at"))
         .where(F.year("earned_at") == year)
     )
-    firsts = salted_join(firsts, trophy_rarity(src, f).select("trophy_id", "rarity"), "trophy_id")
+    firsts = firsts.join(trophy_rarity(src, f).select("trophy_id", "rarity"), "trophy_id")
     parts = stage(
         firsts.groupBy("user_id", "game_id", F.to_date("earned_at").alias("day")).agg(
             F.count("*").alias("n"),

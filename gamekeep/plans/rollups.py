@@ -36,11 +36,8 @@ def earn_rollup(src: Sources, facts: Facts | None = None) -> DataFrame:
     """
     f = facts or Facts(src)
     raw = src.user_earned_trophy.where("earned_at is not null").select("user_id", "trophy_id", "earned_at")
-    earns = (
-        salted_join(xw.known_users(src, raw), _dimensions(f), "trophy_id")
-        .select("user_id", "trophy_uuid", "earned_at", "platforms", "grades")
-        .distinct()
-    )
+    credited = salted_join(raw, _dimensions(f), "trophy_id")
+    earns = xw.of_known_users(src, credited.select("user_id", "trophy_uuid", "earned_at", "platforms", "grades")).distinct()
     month = F.trunc("earned_at", "month").alias("month")
     sums = earns.groupBy("user_id", month, "platforms", "grades").agg(F.count("*").alias("n_earns"))
 

@@ -60,7 +60,7 @@ def _without_parent(content: dict[str, DataFrame], table: str) -> DataFrame:
         known = content[parent].select(F.col("id").alias(column))
         missing = content[table].select(column).dropna().distinct().join(known, column, "left_anti")
         flags.append(f"_{column}_missing")
-        rows = salted_join(rows, missing.withColumn(flags[-1], F.lit(True)), column, how="left")
+        rows = salted_join(rows, missing.withColumn(flags[-1], F.lit(True)), column, how="left", rows=content[table])
     return rows.where(_any([F.col(flag).isNotNull() for flag in flags]))
 
 

@@ -1,4 +1,4 @@
-from gamekeep.operators.joins import salted_join
+from gamekeep.operators.joins import frequent_keys, salted_join
 from gamekeep.plans import tables
 
 from table_checks import data_folder
@@ -55,3 +55,11 @@ def test_tables_agree_when_dimensions_are_too_big_to_broadcast(spark, src_cache)
         assert _rows(tables.user_trophy_table(src)) == want_ut
     finally:
         _with_broadcast(spark)
+
+
+def test_only_frequent_keys_repeat_dimension_rows(spark):
+    facts = spark.range(6000).selectExpr("if(id < 3000, 'hot', concat('k', id)) AS k", "id AS v")
+    assert frequent_keys(facts, "k") == ["hot"]
+    dim = spark.range(3000).selectExpr("concat('k', id) AS k", "id AS d")
+    rare = salted_join(facts.where("v >= 3000"), dim, "k")
+    assert "Generate" not in rare._jdf.queryExecution().optimizedPlan().toString()
