@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.ml.fpm import PrefixSpan
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gamekeep.functions.keys import stable_key
 from gamekeep.functions.sqltext import USER_TROPHY_CTE, key_sql
 from gamekeep.plans.activity import Facts, seconds_between
+from gamekeep.sinks.refresh import stage
 from gamekeep.sources.tables import Sources
 
 _DAY_SECONDS = 86400
@@ -22,19 +23,19 @@ firsts AS (SELECT u.user_id, u.trophy_id, i.trophy_collection_id, min(u.earned_a
            WHERE u.earned_at IS NOT NULL GROUP BY ALL)"""
 
 
-def with_count_so_far(rows: DataFrame, key: str, time: str, counted: Column, name: str) -> DataFrame:
-    """``rows`` with the number of ``counted`` rows of the same key up to and at each row's time.
+def first_times(facts: Facts, collections: list[str] | None = None) -> DataFrame:
+    """When each player first earned each trophy, and whether that was their start in its collection.
 
-    Rows are sorted within days only; earlier days come as totals. So the rows
-    of a key that holds much of the table are still spread over many tasks.
+    ``collections`` limits the rows to those of a few collections.
     """
-    rows = rows.withColumn("_day", F.to_date(time)).withColumn("_counted", counted.cast("long"))
-    earlier = Window.partitionBy(key).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    days = rows.groupBy(key, "_day").agg(F.sum("_counted").alias("_total"))
-    days = days.select(key, "_day", F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_before"))
-    within = F.sum("_counted").over(Window.partitionBy(key, "_day").orderBy(time))
-    rows = rows.withColumn(name, within).join(days, [key, "_day"])
-    return rows.withColumn(name, F.col(name) + F.col("_before")).drop("_day", "_counted", "_before")
+    firsts = (
+        facts.earns("trophy_collection_id", collections=collections)
+        .where(F.col("earned_at").isNotNull())
+        .groupBy("user_id", "trophy_id", "trophy_collection_id")
+        .agg(F.min("earned_at").alias("earned_at"))
+    )
+    order = F.row_number().over(Window.partitionBy("user_id", "trophy_collection_id").orderBy("earned_at"))
+    return firsts.withColumn("starts", (order == 1).cast("long"))
 
 
 def rarity_at_earn_time(src: Sources, facts: Facts | None = None) -> DataFrame:
@@ -44,20 +45,47 @@ def rarity_at_earn_time(src: Sources, facts: Facts | None = None) -> DataFrame:
     had the trophy by then, this one included), players_then (players who had
     any trophy of its collection by then) and their quotient rarity_then.
     Later earns never change a row.
+
+    A collection's rows are sorted together, and both counts run over them. Those
+    of the few collections that hold much of the table are sorted month by month and
+    get the totals of earlier months, so that they are spread over many tasks.
     """
     f = facts or Facts(src)
-    firsts = (
-        f.earns("trophy_collection_id")
-        .where(F.col("earned_at").isNotNull())
-        .groupBy("user_id", "trophy_id", "trophy_collection_id")
-        .agg(F.min("earned_at").alias("earned_at"))
-    )
-    firsts = with_count_so_far(firsts, "trophy_id", "earned_at", F.lit(1), "earners_then")
-    # A player starts a collection with the first of its trophies; the starts take part as flags.
-    start = F.row_number().over(Window.partitionBy("user_id", "trophy_collection_id").orderBy("earned_at")) == 1
-    rows = with_count_so_far(
-        firsts.withColumn("starts", start), "trophy_collection_id", "earned_at", F.col("starts"), "players_then"
+    popular = f.popular_collections
+    month = F.trunc("earned_at", "month")
+    part = F.when(F.col("trophy_collection_id").isin(popular), month) if popular else F.lit(None).cast("date")
+    by_collection = Window.partitionBy("trophy_collection_id", "month").orderBy("earned_at")
+    by_trophy = Window.partitionBy("trophy_collection_id", "month", "trophy_id").orderBy("earned_at")
+    rows = (
+        first_times(f)
+        .withColumn("month", part)
+        .repartition("trophy_collection_id", "month")
+        .withColumn("players_then", F.sum("starts").over(by_collection))
+        .withColumn("earners_then", F.count("*").over(by_trophy))
     )
+    if popular:
+        months = stage(
+            first_times(f, popular)
+            .groupBy("trophy_collection_id", "trophy_id", month.alias("month"))
+            .agg(F.count("*").alias("earners"), F.sum("starts").alias("players")),
+            "popular-months",
+        )
+
+        def before(key: str):
+            return Window.partitionBy(key).orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+
+        earners = months.select(
+            "trophy_id", "month", F.sum("earners").over(before("trophy_id")).alias("earners_before")
+        )
+        players = months.groupBy("trophy_collection_id", "month").agg(F.sum("players").alias("players"))
+        players = players.select(
+            "trophy_collection_id", "month", F.sum("players").over(before("trophy_collection_id")).alias("players_before")
+        )
+        rows = rows.join(F.broadcast(earners), ["trophy_id", "month"], "left")
+        rows = rows.join(F.broadcast(players), ["trophy_collection_id", "month"], "left")
+        rows = rows.withColumns(
+            {f"{who}_then": F.col(f"{who}_then") + F.coalesce(f"{who}_before", F.lit(0)) for who in ("earners", "players")}
+        )
     return rows.select(
         "user_id",
         "trophy_id",
