@@ -94,7 +94,7 @@ def game_coplay_rank(
     without edges for the next round.
     """
     f = facts or activity.Facts(src)
-    nodes = f.user_game.where(F.col("game_id").isNotNull()).select("game_id").distinct().checkpoint(eager=True)
+    nodes = f.played.select("game_id").distinct().checkpoint(eager=True)
     n = nodes.count()
     if n == 0:
         return nodes.withColumn("score", F.lit(0.0))
