@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import PrefixSpan
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -198,21 +199,27 @@ def next_game_sequences(src: Sources, min_players: int = 10, facts: Facts | None
         .groupBy("user_id", "game_id")
         .agg(F.min("earned_at").alias("started_at"))
     )
-    # Games started at the same moment form one step, within which no order is known.
-    steps = starts.groupBy("user_id", "started_at").agg(F.collect_list("game_id").alias("games"))
-    players = steps.groupBy("user_id").agg(F.array_sort(F.collect_list(F.struct("started_at", "games"))).alias("steps"))
-    players = players.select(F.col("steps.games").alias("sequence")).checkpoint()
-    n_players, longest = players.agg(F.count("*"), F.max(F.size("sequence"))).first()
-    miner = PrefixSpan(minSupport=max(0.0, (min_players - 0.5) / max(n_players, 1)), maxPatternLength=longest or 1)
-    found = miner.findFrequentSequentialPatterns(players).where(F.forall("sequence", lambda step: F.size(step) == 1))
-    games = F.flatten("sequence")
-    found = found.select(
-        F.array_join(games, ",").alias("games"),
-        F.array_join(F.slice(games, 1, F.size(games) - 1), ",").alias("before"),
-        F.size("sequence").alias("n_games"),
-        F.col("freq").alias("n_players"),
-    ).checkpoint()
-    before = found.select(F.col("games").alias("before"), F.col("n_players").alias("n_before"))
-    return found.where("n_games > 1").join(before, "before").select(
-        "games", "n_games", "n_players", (F.col("n_players") / F.col("n_before")).alias("follow_share")
+    players = F.count("*").alias("n_players")
+    games = starts.groupBy("game_id").agg(players).where(F.col("n_players") >= min_players)
+    games = stage(games.withColumn("game", F.monotonically_increasing_id()), "started-games")
+    starts = stage(starts.join(games, "game_id").select("user_id", "game", "started_at"), "game-starts")
+    # A player starts a game once, so there is one way at most to follow a sequence. Sequences
+    # grow by one game at a time, and only those with enough players grow on.
+    next_start = starts.toDF("user_id", "next", "next_at")
+    followed = starts.select("user_id", F.array("game").alias("sequence"), "started_at")
+    levels = [games.select(F.array("game").alias("sequence"), "n_players")]
+    while not levels[-1].isEmpty():
+        longer = followed.join(next_start, "user_id").where("next_at > started_at")
+        longer = longer.select("user_id", F.array_append("sequence", F.col("next")).alias("sequence"), F.col("next_at").alias("started_at"))
+        counts = longer.groupBy("sequence").agg(players).where(F.col("n_players") >= min_players)
+        levels.append(stage(counts, "game-sequences"))
+        followed = stage(longer.join(levels[-1].select("sequence"), "sequence", "left_semi"), "followed-sequences")
+    found = reduce(DataFrame.unionByName, levels)
+    before = found.select(F.col("sequence").alias("before"), F.col("n_players").alias("n_before"))
+    found = found.where(F.size("sequence") > 1).withColumn("before", F.slice("sequence", 1, F.size("sequence") - 1))
+    found = found.join(before, "before").select("sequence", "n_players", (F.col("n_players") / F.col("n_before")).alias("follow_share"))
+    named = found.select("*", F.posexplode("sequence").alias("place", "game")).join(games.select("game", "game_id"), "game")
+    places = F.array_sort(F.collect_list(F.struct("place", "game_id")))
+    return named.groupBy("sequence", "n_players", "follow_share").agg(places.alias("places")).select(
+        F.array_join("places.game_id", ",").alias("games"), F.size("places").alias("n_games"), "n_players", "follow_share"
     )
