@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gamekeep.functions.sqltext import USER_TROPHY_CTE
-from gamekeep.operators.joins import salted_join
 from gamekeep.plans.activity import Facts
 from gamekeep.sources.tables import Sources
 

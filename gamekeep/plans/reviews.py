@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gamekeep.functions.sqltext import USER_TROPHY_CTE
-from gamekeep.operators.joins import salted_join
 from gamekeep.plans.activity import Facts, rank_by_count, trophy_rarity
 from gamekeep.sinks.refresh import stage
 from gamekeep.sources.tables import Sources
