@@ -57,3 +57,12 @@ def test_sequences_match_all_orders(spark, src_cache, source):
     found = journeys.next_game_sequences(src, least, facts).collect()
     assert {r.games: (r.n_games, r.n_players, round(r.follow_share, 9)) for r in found} == want
     assert len(found) == len(want) > 0
+
+
+def test_popular_collections_count_alike_when_cut_into_months(spark, src_cache):
+    src = src_cache(data_folder("sf0.001"))
+    whole, cut = Facts(src), Facts(src)
+    whole.popular_collections = []
+    cut.popular_collections = [r[0] for r in cut.collections.select("trophy_collection_uuid").limit(20).collect()]
+    want = sorted(map(repr, journeys.rarity_at_earn_time(src, whole).collect()))
+    assert sorted(map(repr, journeys.rarity_at_earn_time(src, cut).collect())) == want
