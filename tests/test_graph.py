@@ -2,6 +2,7 @@ import numpy as np
 
 from gamekeep.operators import crosswalks as xw
 from gamekeep.plans import activity, graph
+from table_checks import data_folder
 
 
 def test_title_families_match_union_find(spark, src_cache, folder):
@@ -99,3 +100,10 @@ def test_coplay_pairs_same_when_every_player_is_split_into_chunks(spark, src_cac
     plain = sorted(map(repr, activity.game_coplay_pairs(src, 2, facts, chunks=1).collect()))
     chunked = sorted(map(repr, activity.game_coplay_pairs(src, 2, facts, chunks=3).collect()))
     assert plain == chunked
+
+
+def test_coplay_pairs_are_the_same_for_games_cut_into_parts(spark, src_cache):
+    src = src_cache(data_folder("sf0.001"))
+    want = sorted(map(repr, activity.game_coplay_pairs(src, 2).collect()))
+    assert want
+    assert sorted(map(repr, activity.game_coplay_pairs(src, 2, heavy_at=2).collect())) == want
