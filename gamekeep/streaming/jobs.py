@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from gamekeep.functions.keys import key_bytes, key_text
 from gamekeep.functions.time import hour_start
 from gamekeep.operators import crosswalks as xw
 from gamekeep.operators.joins import salted_join
@@ -159,24 +160,24 @@ def start_trophy_rarity(
     """Keep the counts behind trophy rarity current while earns stream in.
 
     Each earn stands for two keys: its player with the trophy, and its player
-    with the trophy's collection. The state store lets every key through once,
-    so a batch only adds what it brings to the counts of its trophies and
-    collections. ``read_rarity`` turns the counts into rarity.
+    with the trophy's collection. The state store keeps their 16-byte digests and lets
+    every key through once, so a batch only adds what it brings to the counts of its
+    trophies and collections. Until they are written, stable keys travel as bytes, not text.
+    Checkpoints from before keys were digests can't be resumed: start with a new one and a new sink. ``read_rarity`` turns the counts into rarity.
     """
-    keys = stage(
-        xw.trophy_crosswalk(src).select(
-            F.col("trophy_id").alias("source_id"), F.array("trophy_uuid", "trophy_collection_uuid").alias("counted")
-        ),
-        "stream-trophy-keys",
-    )
+    counted = F.array(*[key_bytes(F.col(c)) for c in ("trophy_uuid", "trophy_collection_uuid")]).alias("counted")
+    keys = stage(xw.trophy_crosswalk(src).select(F.col("trophy_id").alias("source_id"), counted), "stream-trophy-keys")
     known = xw.known_users(_static_users(src), earns.select("user_id", F.col("trophy_id").alias("source_id")))
     credited = salted_join(known, keys, "source_id").select("user_id", F.explode("counted").alias("counted"))
+    seen = F.unhex(F.md5(F.concat("counted", F.col("user_id").cast("binary")))).alias("seen")
+    new = credited.select("counted", seen).dropDuplicates(["seen"])
     write = write_batches(sink_path)
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        write(batch.groupBy("counted").agg(F.count("*").alias("players")), batch_id)
+        players = batch.groupBy("counted").agg(F.count("*").alias("players"))
+        write(players.withColumn("counted", key_text(F.col("counted"))), batch_id)
 
-    return _start(credited.dropDuplicates().writeStream.foreachBatch(add), checkpoint, trigger)
+    return _start(new.writeStream.foreachBatch(add), checkpoint, trigger)
 
 
 def read_rarity(src: Sources, sink_path: str) -> DataFrame:

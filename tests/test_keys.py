@@ -3,7 +3,7 @@ import unicodedata
 import pytest
 from pyspark.sql import functions as F
 
-from gamekeep.functions.keys import composite_key, slug, stable_key
+from gamekeep.functions.keys import composite_key, key_bytes, key_text, slug, stable_key
 
 VECTORS = [
     ("Café Racer™", "cafe_racer", "7dcf0585-13db-3575-8410-cbf62476dea9"),
@@ -90,3 +90,11 @@ def test_stable_key_is_uuid3_without_namespace(spark, text):
     want = f"{hx[:8]}-{hx[8:12]}-{hx[12:16]}-{hx[16:20]}-{hx[20:]}"
     df = spark.createDataFrame([(text,)], "t string")
     assert df.select(stable_key(F.col("t")).alias("k")).first()["k"] == want
+
+
+def test_key_bytes_hold_the_whole_key(spark):
+    keys = spark.range(200).select(stable_key(F.col("id").cast("string")).alias("k"))
+    keys = keys.select("k", key_bytes(F.col("k")).alias("b"))
+    assert keys.where(F.length("b") != 16).count() == 0
+    assert keys.where(key_text(F.col("b")) != F.col("k")).count() == 0
+    assert spark.range(1).select(key_text(key_bytes(F.lit(None).cast("string")))).first()[0] is None
