@@ -25,6 +25,7 @@ from gamekeep.functions.time import hour_start
 from gamekeep.operators import crosswalks as xw
 from gamekeep.operators.joins import salted_join
 from gamekeep.plans import activity, increments, tables
+from gamekeep.session import STATE_ON_DISK, STATE_STORE
 from gamekeep.sinks.refresh import ParquetTarget, stage
 from gamekeep.sources.tables import SOURCE_SCHEMAS, Sources
 from gamekeep.streaming.sinks import read_batches, write_batches
@@ -40,10 +41,24 @@ def read_stream(
     return r.parquet(folder)
 
 
-def _start(writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+def _start(rows: DataFrame, writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+    """Start a stream whose state lies on disk, unless the session names another state store.
+
+    These streams never forget a key, so their state outgrows any heap. A stream
+    takes its settings as it starts; the session gets its own back at once.
+    """
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
-    return writer.start()
+    conf = rows.sparkSession.conf
+    chosen = conf.getAll
+    added = {} if STATE_STORE in chosen else {k: v for k, v in STATE_ON_DISK.items() if k not in chosen}
+    try:
+        for key, value in added.items():
+            conf.set(key, value)
+        return writer.start()
+    finally:
+        for key in added:
+            conf.unset(key)
 
 
 def _static_users(src: Sources) -> Sources:
@@ -65,7 +80,7 @@ def start_user_trophy(
     trophies = stage(xw.trophy_crosswalk(src).select("trophy_id", "trophy_uuid"), "stream-trophies")
     rows = tables.user_trophy_table(static, earns=earns, trophies=trophies)
     w = rows.writeStream.format("parquet").option("path", sink_path).outputMode("append")
-    return _start(w, checkpoint, trigger)
+    return _start(rows, w, checkpoint, trigger)
 
 
 def start_user_game(
@@ -87,7 +102,7 @@ def start_user_game(
     def upsert(batch: DataFrame, batch_id: int) -> None:
         increments.merge_user_game(spark, static, batch, target, links=links)
 
-    return _start(plays.writeStream.foreachBatch(upsert), checkpoint, trigger)
+    return _start(plays, plays.writeStream.foreachBatch(upsert), checkpoint, trigger)
 
 
 def start_dedup_earned(
@@ -108,7 +123,8 @@ def start_dedup_earned(
         .where(F.col("arrived") == arrived)
         .drop("arrived")
     )
-    return _start(firsts.writeStream.outputMode("update").foreachBatch(write_batches(sink_path)), checkpoint, trigger)
+    writer = firsts.writeStream.outputMode("update").foreachBatch(write_batches(sink_path))
+    return _start(firsts, writer, checkpoint, trigger)
 
 
 def read_dedup_earned(spark: SparkSession, sink_path: str) -> DataFrame:
@@ -145,7 +161,7 @@ def start_hourly_earn_counts(
             batch_id,
         )
 
-    return _start(new.writeStream.foreachBatch(add), checkpoint, trigger)
+    return _start(new, new.writeStream.foreachBatch(add), checkpoint, trigger)
 
 
 def read_hourly(spark: SparkSession, sink_path: str) -> DataFrame:
@@ -177,7 +193,7 @@ def start_trophy_rarity(
         players = batch.groupBy("counted").agg(F.count("*").alias("players"))
         write(players.withColumn("counted", key_text(F.col("counted"))), batch_id)
 
-    return _start(new.writeStream.foreachBatch(add), checkpoint, trigger)
+    return _start(new, new.writeStream.foreachBatch(add), checkpoint, trigger)
 
 
 def read_rarity(src: Sources, sink_path: str) -> DataFrame:
