@@ -20,11 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gamekeep.functions.keys import key_bytes, key_text
+from gamekeep.functions.keys import key_bytes, key_text, stable_key
 from gamekeep.functions.time import hour_start
 from gamekeep.operators import crosswalks as xw
 from gamekeep.operators.joins import salted_join
-from gamekeep.plans import activity, increments, tables
+from gamekeep.plans import activity, increments
 from gamekeep.session import STATE_ON_DISK, STATE_STORE
 from gamekeep.sinks.refresh import ParquetTarget, stage
 from gamekeep.sources.tables import SOURCE_SCHEMAS, Sources
@@ -73,12 +73,16 @@ def start_user_trophy(
 ) -> StreamingQuery:
     """Keep the player-trophy table current from a stream of raw earns.
 
-    Earns are re-keyed exactly as the batch job does; distinct rows are kept
-    in the state store, so a row already written is never written again.
+    Gives the rows of ``tables.user_trophy_table``. Distinct rows are kept in the
+    state store, so a row already written is never written again. Until they are
+    written, players go by their source id and trophies by the bytes of their key.
+    Checkpoints from before that can't be resumed: start with a new one and a new sink.
     """
-    static = _static_users(src)
-    trophies = stage(xw.trophy_crosswalk(src).select("trophy_id", "trophy_uuid"), "stream-trophies")
-    rows = tables.user_trophy_table(static, earns=earns, trophies=trophies)
+    key = key_bytes(F.col("trophy_uuid")).alias("trophy")
+    trophies = stage(xw.trophy_crosswalk(src).select("trophy_id", key).distinct(), "stream-trophies")
+    known = xw.known_users(_static_users(src), earns.select("user_id", "trophy_id", "earned_at"))
+    new = salted_join(known, trophies, "trophy_id").select("user_id", "trophy", "earned_at").dropDuplicates()
+    rows = new.select(stable_key(F.col("user_id")).alias("user_id"), key_text(F.col("trophy")).alias("trophy_id"), "earned_at")
     w = rows.writeStream.format("parquet").option("path", sink_path).outputMode("append")
     return _start(rows, w, checkpoint, trigger)
 
