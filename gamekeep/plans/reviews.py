@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gamekeep.functions.keys import key_bytes, key_text
 from gamekeep.functions.sqltext import USER_TROPHY_CTE
 from gamekeep.plans.activity import Facts, rank_by_count, trophy_rarity
 from gamekeep.sinks.refresh import stage
@@ -25,13 +26,14 @@ def player_year_review(src: Sources, year: int = 2025, facts: Facts | None = Non
     """
     f = facts or Facts(src)
     firsts = (
-        f.earns("game_id", "is_platinum")
+        f.earns("game_id", "is_platinum", as_bytes=True)
         .where("earned_at is not null")
         .groupBy("user_id", "trophy_id", "game_id", "is_platinum")
         .agg(F.min("earned_at").alias("earned_at"))
         .where(F.year("earned_at") == year)
     )
-    firsts = firsts.join(trophy_rarity(src, f).select("trophy_id", "rarity"), "trophy_id")
+    rarity = trophy_rarity(src, f).select(key_bytes(F.col("trophy_id")).alias("trophy_id"), "rarity")
+    firsts = firsts.join(rarity, "trophy_id")
     parts = stage(
         firsts.groupBy("user_id", "game_id", F.to_date("earned_at").alias("day")).agg(
             F.count("*").alias("n"),
@@ -52,7 +54,8 @@ def player_year_review(src: Sources, year: int = 2025, facts: Facts | None = Non
     games = parts.where("game_id is not null").groupBy("user_id", "game_id").agg(F.sum("n").alias("n"))
     top = games.groupBy("user_id").agg(F.min(F.struct(-F.col("n"), "game_id"))["game_id"].alias("top_game_id"))
     reviews = rank_by_count(stage(players.join(top, "user_id", "left"), "year-players"), "n_trophies", "year_rank")
-    return reviews.select(
+    keys = ("user_id", "top_game_id", "rarest_trophy_id")
+    return reviews.withColumns({c: key_text(F.col(c)) for c in keys}).select(
         "user_id", "n_trophies", "n_platinums", "busiest_day", "top_game_id", "rarest_trophy_id", F.col("year_rank").cast("long")
     )
 
