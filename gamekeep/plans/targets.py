@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from gamekeep.operators.joins import salted_join
 from gamekeep.plans import tables
+from gamekeep.sinks.refresh import stage
 
 # Primary key of each table.
 KEYS = {
@@ -52,18 +53,33 @@ def _without_parent(content: dict[str, DataFrame], table: str) -> DataFrame:
     """Rows of ``table`` with a reference that names no parent, each once.
 
     Only distinct references meet the parents. The missing ones, few as a rule,
-    then meet the rows through a join that splits a reference many rows share.
+    are staged, so that Spark knows their size and need not move the rows to find
+    them. If they are many, the join splits a reference that many rows share.
     """
     rows = content[table]
     flags = []
     for column, parent in REFERENCES[table].items():
         known = content[parent].select(F.col("id").alias(column))
         missing = content[table].select(column).dropna().distinct().join(known, column, "left_anti")
+        missing = stage(missing, "missing-parents")
         flags.append(f"_{column}_missing")
         rows = salted_join(rows, missing.withColumn(flags[-1], F.lit(True)), column, how="left", rows=content[table])
     return rows.where(_any([F.col(flag).isNotNull() for flag in flags]))
 
 
+def _repeats(rows: DataFrame, key: list[str]) -> DataFrame:
+    """All but one of the ``rows`` that share a key.
+
+    Hashes of keys are counted first, so only rows whose hash comes up again are
+    moved and compared by the key itself.
+    """
+    hashed = F.xxhash64(*key).alias("_hash")
+    again = stage(rows.groupBy(hashed).agg(F.count("*").alias("_n")).where("_n > 1").select("_hash"), "repeated-keys")
+    place = F.row_number().over(Window.partitionBy(*key).orderBy(F.xxhash64(*rows.columns)))
+    shared = rows.withColumn("_hash", hashed).join(again, "_hash", "left_semi")
+    return shared.withColumn("_place", place).where("_place > 1").select(rows.columns)
+
+
 def refused_rows(content: dict[str, DataFrame]) -> DataFrame:
     """The rows of the seven tables that their keys would refuse, as JSON, with table and check.
 
@@ -75,9 +91,7 @@ def refused_rows(content: dict[str, DataFrame]) -> DataFrame:
         rows = content[table]
         no_key = _any([F.col(c).isNull() for c in key])
         found.append(_as_refused(rows.where(no_key), rows.columns, table, "null_key"))
-        place = F.row_number().over(Window.partitionBy(*key).orderBy(F.xxhash64(*rows.columns)))
-        repeats = rows.where(~no_key).withColumn("_place", place).where("_place > 1")
-        found.append(_as_refused(repeats, rows.columns, table, "repeated_key"))
+        found.append(_as_refused(_repeats(rows.where(~no_key), key), rows.columns, table, "repeated_key"))
         if table in REFERENCES:
             found.append(_as_refused(_without_parent(content, table), rows.columns, table, "missing_parent"))
     return reduce(DataFrame.unionByName, found)

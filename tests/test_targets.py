@@ -36,3 +36,20 @@ def test_each_kind_of_refused_row_is_found(spark):
     }
     rows = refused.where("table_name = 'user_game' AND check_name = 'missing_parent'").collect()
     assert sorted(r["row"] for r in rows) == ['{"user_id":"gone","game_id":"gone"}', '{"user_id":null,"game_id":"gone"}']
+
+
+def test_only_keys_in_doubt_meet_whole_rows(spark, monkeypatch):
+    staged = []
+
+    def stage(rows, label):
+        staged.append((label, sorted(r[0] for r in rows.collect())))
+        return rows
+
+    monkeypatch.setattr(targets, "stage", stage)
+    content = {name: spark.createDataFrame([], ", ".join(f"{c} string" for c in {*key, *targets.REFERENCES.get(name, {})})) for name, key in targets.KEYS.items()}
+    content["user_profile"] = spark.createDataFrame([("u1",), ("u2",)], "id string")
+    content["game"] = spark.createDataFrame([("g1",)], "id string")
+    content["user_game"] = spark.createDataFrame([("u1", "g1"), ("u2", "g1"), ("u2", "gone")], "user_id string, game_id string")
+    assert targets.refused_rows(content).count() == 1
+    assert [found for label, found in staged if label == "missing-parents" and found] == [["gone"]]
+    assert not any(found for label, found in staged if label == "repeated-keys")
