@@ -13,6 +13,12 @@ SOURCE_PLAYERS = {"raw_user_profile": "id", "raw_user_played_title": "user_id",
 TABLE_PLAYERS = {"user_profile": "id", "user_game": "user_id", "user_trophy_collection": "user_id", "user_trophy": "user_id"}
 
 
+def _count_of(rows: DataFrame, players: DataFrame, column: str) -> int:
+    """How many ``rows`` are of ``players``; rows are counted by player before they meet them."""
+    counts = rows.groupBy(column).agg(F.count("*").alias("n")).join(players, column, "left_semi")
+    return counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+
+
 def erase_players(spark: SparkSession, players: DataFrame, sources: ParquetTarget, target: ParquetTarget) -> DataFrame:
     """Erase the players whose source ids ``players`` (id) lists; others keep all their rows.
 
@@ -32,10 +38,10 @@ def erase_players(spark: SparkSession, players: DataFrame, sources: ParquetTarge
             for table, column in tables.items():
                 erased = gone.withColumnRenamed("id", column)
                 rows = store.read(spark, table)
-                removed = rows.join(erased, column, "left_semi").count()
+                removed = _count_of(rows, erased, column)
                 if removed:
                     left = replace_table(rows.join(erased, column, "left_anti").select(rows.columns), store, table)
-                    if not store.read(spark, table).join(erased, column, "left_semi").isEmpty():
+                    if _count_of(store.read(spark, table), erased, column):
                         raise RuntimeError(f"{table} still holds rows of erased players")
                 else:
                     left = rows.count()

@@ -1,7 +1,7 @@
 import pytest
 
 from gamekeep.plans import refresh
-from gamekeep.plans.erasure import TABLE_PLAYERS, erase_players
+from gamekeep.plans.erasure import TABLE_PLAYERS, _count_of, erase_players
 from gamekeep.session import scratch_path
 from gamekeep.sinks.refresh import ParquetTarget
 from gamekeep.sources import Sources
@@ -40,3 +40,10 @@ def test_rerun_completes_a_stopped_erasure(spark):
     assert left.user_earned_trophy.count() == wanted.count() > 0
     for table in TABLE_PLAYERS:
         assert rows_of_spark(target.read(spark, table)) == rows_of_spark(refresh.build_table(left, table)), table
+
+
+def test_rows_are_counted_by_player_before_they_meet_the_erased(spark):
+    rows = spark.createDataFrame([("a",), ("a",), ("b",), (None,)], "user_id string")
+    erased = spark.createDataFrame([("a",), ("c",)], "user_id string")
+    assert _count_of(rows, erased, "user_id") == 2
+    assert _count_of(rows.where("user_id = 'b'"), erased, "user_id") == 0
