@@ -1,7 +1,8 @@
 from pyspark.sql import functions as F
 
 from gamekeep.functions.keys import key_text
-from gamekeep.plans.activity import Facts
+from gamekeep.plans.activity import Facts, session_platform_mix
+from table_checks import data_folder
 
 
 def test_earns_with_keys_as_bytes_are_the_same_rows(folder, src_cache):
@@ -15,3 +16,8 @@ def test_earns_with_keys_as_bytes_are_the_same_rows(folder, src_cache):
     read = data.withColumns({c: key_text(F.col(c)) for c in keys})
     assert texts.exceptAll(read).isEmpty()
     assert read.exceptAll(texts).isEmpty()
+
+
+def test_sessions_find_platforms_without_their_collections(src_cache):
+    mix = session_platform_mix(src_cache(data_folder("sf0.001")))
+    assert "trophy_collection_id" not in mix._jdf.queryExecution().optimizedPlan().toString()
