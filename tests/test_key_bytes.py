@@ -1,8 +1,13 @@
+from datetime import datetime
+
 from pyspark.sql import functions as F
 
 from gamekeep.functions.keys import key_text
+from gamekeep.plans import increments, tables
 from gamekeep.plans.activity import Facts, session_platform_mix
-from table_checks import data_folder
+from gamekeep.session import scratch_path
+from gamekeep.sinks.refresh import ParquetTarget, stage
+from table_checks import data_folder, rows_of_spark
 
 
 def test_earns_with_keys_as_bytes_are_the_same_rows(folder, src_cache):
@@ -18,6 +23,23 @@ def test_earns_with_keys_as_bytes_are_the_same_rows(folder, src_cache):
     assert read.exceptAll(texts).isEmpty()
 
 
-def test_sessions_find_platforms_without_their_collections(src_cache):
+def test_sessions_find_platforms_without_their_collections(src_cache, spark):
     mix = session_platform_mix(src_cache(data_folder("sf0.001")))
     assert "trophy_collection_id" not in mix._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_merges_compare_keys_as_bytes(src_cache, spark, monkeypatch):
+    types = {}
+
+    def recording(rows, label):
+        types[label] = dict(rows.dtypes)
+        return stage(rows, label)
+
+    monkeypatch.setattr(increments, "stage", recording)
+    src = src_cache(data_folder("sf0.001"))
+    target = ParquetTarget(scratch_path(spark, "tables"))
+    full = tables.user_trophy_table(src)
+    target.write(full.where("trophy_id < '8'"), "user_trophy")
+    increments.merge_user_trophy(spark, src, src.user_earned_trophy, target, datetime(2025, 1, 1))
+    assert types["merge-user_trophy"] == {"user_id": "binary", "trophy_id": "binary", "earned_at": "timestamp_ntz"}
+    assert rows_of_spark(target.read(spark, "user_trophy")) == rows_of_spark(full)
